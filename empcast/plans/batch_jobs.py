@@ -128,7 +128,7 @@ def batch_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or job_dir(spark, "batch_csv_round_trip", tables_dir)
     numbered = rows.join(files, "file_path")
     BF.write_batch_csvs(numbered, out_dir)
-    back = BF.read_batch_csvs(spark, out_dir)
+    back = BF.read_batch_csvs(spark, out_dir).drop("file_path")
     names = files.select("file_path", F.concat(F.lit("output"), F.col("batch_number").cast("string"),
                                                F.lit(".csv")).alias("file_name"))
     return back.join(names, "file_name").select("file_path", "line_no", *schemas.FIELDS)

@@ -49,3 +49,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below the shared root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/empcast/rdd-checkpoints")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Write ``df`` to ``path`` unless an earlier run already committed it, then read it back.
+
+    Spark's commit protocol publishes files only when the whole job succeeds (marked by
+    ``_SUCCESS``), so a rerun after a failure writes once more and a rerun after success skips.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("append").format(fmt).options(**options).save(path)
+    return spark.read.format(fmt).options(**options).load(path)

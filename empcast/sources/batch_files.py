@@ -92,40 +92,52 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_batch_csvs(rows: DataFrame, out_dir: str, batch_col: str = "batch_number",
-                     order_col: str = "line_no", named_files: bool = True) -> None:
+                     order_col: str = "line_no", group_cols: list[str] | None = None,
+                     named_files: bool = True) -> None:
     """Write each batch's rows as one CSV file with a header: ``<out_dir>/output<n>.csv``.
 
-    The 15 fields are written in fixed order; quotes inside values are doubled; spaces, commas and
-    Unicode are kept. One task writes each batch in row order. With ``named_files`` the part file
-    is then moved to its ``output<n>.csv`` name (one metadata operation per batch on the driver);
-    without it each batch keeps Spark's folder layout ``<batch_col>=<n>/part-*.csv``, which needs
-    no per-batch driver work and suits very many batches.
+    With ``group_cols`` (for example the topic partition) batches are numbered within each group
+    and land in ``<out_dir>/<col>=<value>/output<n>.csv``. The 15 fields are written in fixed order;
+    quotes inside values are doubled; spaces, commas and Unicode are kept. One task writes each
+    batch in row order. With ``named_files`` the part file is then moved to its ``output<n>.csv``
+    name (one metadata operation per batch on the driver); without it each batch keeps Spark's
+    folder layout ``<batch_col>=<n>/part-*.csv``, which needs no per-batch driver work.
 
     A batch file that already exists is left as it is, so rerunning the same job is idempotent
     and nothing outside the job's own staging folder is ever removed.
     """
     spark = rows.sparkSession
+    group_cols = group_cols or []
     out_dir = out_dir.rstrip("/")
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staging = f"{out_dir}/_staging-{uuid.uuid4().hex}" if named_files else out_dir
-    writer = (rows.repartition(n_parts, batch_col).sortWithinPartitions(batch_col, order_col)
-              .select(batch_col, *schemas.FIELDS)
-              .write.options(**CSV_OPTIONS).option("emptyValue", '""').partitionBy(batch_col))
-    writer.mode("errorifexists" if named_files else "append").csv(staging)
+    keys = group_cols + [batch_col]
+    (rows.repartition(n_parts, *keys).sortWithinPartitions(*keys, order_col)
+     .select(*keys, *schemas.FIELDS)
+     .write.options(**CSV_OPTIONS).option("emptyValue", '""').partitionBy(*keys)
+     .mode("errorifexists" if named_files else "append").csv(staging))
     if not named_files:
         return
     jvm = spark.sparkContext._jvm
     fs, staging_path = _hadoop_fs(spark, staging)
-    for status in fs.listStatus(staging_path):
-        name = status.getPath().getName()
-        if not status.isDirectory() or "=" not in name:
-            continue
-        n = name.split("=", 1)[1]
-        target = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/output{n}.csv")
-        if fs.exists(target):
-            continue
-        parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().endswith(".csv")]
-        fs.rename(parts[0], target)
+
+    def walk(path, rel: list[str]) -> None:
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if not status.isDirectory() or "=" not in name:
+                continue
+            if len(rel) < len(group_cols):
+                walk(status.getPath(), rel + [name])
+                continue
+            n = name.split("=", 1)[1]
+            target = jvm.org.apache.hadoop.fs.Path("/".join([out_dir, *rel, f"output{n}.csv"]))
+            if fs.exists(target):
+                continue
+            fs.mkdirs(target.getParent())
+            parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().endswith(".csv")]
+            fs.rename(parts[0], target)
+
+    walk(staging_path, [])
     fs.delete(staging_path, True)
 
 
@@ -136,11 +148,11 @@ def read_batch_csvs(spark: SparkSession, out_dir: str) -> DataFrame:
     file; the first data line is line 2.
     """
     df = (spark.read.options(**CSV_OPTIONS).schema(schemas.STRING_RECORD_SCHEMA)
-          .option("pathGlobFilter", "output*.csv").csv(out_dir)
-          .withColumn("_file", F.col("_metadata.file_name"))
+          .option("pathGlobFilter", "output*.csv").option("recursiveFileLookup", "true").csv(out_dir)
+          .withColumn("_file", F.col("_metadata.file_path"))
           .withColumn("_rid", F.monotonically_increasing_id()))
     first = df.groupBy("_file").agg(F.min("_rid").alias("_first"))
     return (df.join(first, "_file")
-            .select(F.col("_file").alias("file_name"),
+            .select(F.col("_file").alias("file_path"), file_name("_file").alias("file_name"),
                     (F.col("_rid") - F.col("_first") + 2).cast("int").alias("line_no"),
                     *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in schemas.FIELDS]))
