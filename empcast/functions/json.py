@@ -81,3 +81,14 @@ def variant_list(v: Column) -> Column:
     """Elements of a JSON array as variants; absent, null or not an array gives an empty array."""
     arr = F.when(variant_type(v).startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
     return F.coalesce(arr, F.array().cast("array<variant>"))
+
+
+def number_text(text: Column) -> Column:
+    """JSON number text in the short form a JSON writer uses: plain digits below 1e16.
+
+    The JSON reader renders doubles of 1e7 or more with an exponent (9.999999999E9); this turns
+    those back into plain decimals (9999999999.0) and leaves every other text unchanged.
+    """
+    sci = text.rlike(r"^-?[0-9]\.[0-9]+E[0-9]+$") & (F.regexp_extract(text, r"E([0-9]+)$", 1).cast("int") < 16)
+    plain = F.regexp_replace(F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"0+$", ""), r"\.$", ".0")
+    return F.when(sci, plain).otherwise(text)

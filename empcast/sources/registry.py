@@ -1,7 +1,7 @@
 """Model registry: saved pipelines (encoders plus forest) and a catalog of saves.
 
-Each save goes to its own folder ``<registry>/<model_name>/<save id>`` and appends one catalog row
-``(model_name, model_id, saved_at, metadata, path)``. A name saved again is replaced by the newer
+Each save goes to its own folder ``<registry>/<model_name>/<save id>`` and adds one catalog row
+``(model_name, model_id, saved_at, metadata, path)`` in ``<registry>/_catalog/<save id>``. A name saved again is replaced by the newer
 save: the catalog's latest row per name is the current model. Nothing is deleted.
 """
 
@@ -37,11 +37,13 @@ def save_model(spark: SparkSession, model: PipelineModel, registry_dir: str, mod
     from empcast.operators.training import metadata_json, now_ms
 
     name = f"{schemas.MODEL_PREFIX}{model_id}"
-    path = f"{registry_dir.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    save_id = uuid.uuid4().hex
+    path = f"{registry_dir.rstrip('/')}/{name}/{save_id}"
     model.write().save(path)
     ms = now_ms()
     row = (name, int(model_id), dt.datetime.fromtimestamp(ms / 1000, tz=dt.timezone.utc), metadata_json(model, ms), path)
-    spark.createDataFrame([row], CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(catalog_dir(registry_dir))
+    # Each save writes its own catalog folder, so concurrent saves never share a commit.
+    spark.createDataFrame([row], CATALOG_SCHEMA).coalesce(1).write.parquet(f"{catalog_dir(registry_dir)}/{save_id}")
     return path
 
 
@@ -73,7 +75,8 @@ def catalog_view(metadata_rows: DataFrame) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, registry_dir: str) -> DataFrame:
-    return spark.read.schema(CATALOG_SCHEMA).parquet(catalog_dir(registry_dir))
+    return (spark.read.schema(CATALOG_SCHEMA).option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet").parquet(catalog_dir(registry_dir)))
 
 
 def load_models(spark: SparkSession, registry_dir: str) -> dict[int, PipelineModel]:
