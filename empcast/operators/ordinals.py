@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from empcast.session import ensure_checkpoint_dir
+
 
 def rank_within(df: DataFrame, part_cols: list[str], order_cols: list[str], out_col: str = "rank",
                 num_slices: int | None = None) -> DataFrame:
@@ -21,7 +23,10 @@ def rank_within(df: DataFrame, part_cols: list[str], order_cols: list[str], out_
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in part_cols + order_cols]
-    sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    # Range bounds come from a sample that differs between evaluations, and the sliced rows are
+    # used twice below; a reliable checkpoint fixes one assignment of rows to slices for both.
+    ensure_checkpoint_dir(spark)
+    sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*part_cols, "_slice").orderBy(*keys)))
     counts = local.groupBy(*part_cols, "_slice").agg(F.max("_local").alias("_n"))

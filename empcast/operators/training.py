@@ -121,14 +121,16 @@ def tree_depth(model: PipelineModel) -> int:
     return max(t.depth for t in forest_of(model).trees)
 
 
-def prepare_training_table(spark: SparkSession, rows: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def prepare_training_table(spark: SparkSession, rows: DataFrame, work_dir: str,
+                           files: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Number the files, clean and weight every batch's rows, and write them partitioned by model id.
 
-    Returns ``(files, counts, vocab)``: the numbered files with their training-row counts per label,
-    the class counts, and the vocabularies. The written table cuts lineage before the fits and lets
-    each fit read only its own partition.
+    ``files`` maps ``file_path`` to ``model_id``; by default files are numbered by name. Returns
+    ``(files, counts, vocab)``: the numbered files, the class counts and the vocabularies. The
+    written table cuts lineage before the fits and lets each fit read only its own partition.
     """
-    files = BF.number_files(rows).withColumnRenamed("batch_number", "model_id")
+    if files is None:
+        files = BF.number_files(rows).withColumnRenamed("batch_number", "model_id")
     training = training_rows(rows)
     counts = class_counts(training)
     weights = class_weights(counts)
@@ -136,7 +138,9 @@ def prepare_training_table(spark: SparkSession, rows: DataFrame, work_dir: str)
     table = (attach_weights(training, weights).join(files.select("file_path", "model_id"), "file_path")
              .repartition("model_id"))
     table.write.mode("errorifexists").partitionBy("model_id").parquet(f"{work_dir}/training")
-    return files, counts, vocab
+    (vocab.join(files.select("file_path", "model_id"), "file_path").repartition("model_id")
+     .write.mode("errorifexists").partitionBy("model_id").parquet(f"{work_dir}/vocab"))
+    return files, counts, spark.read.parquet(f"{work_dir}/vocab")
 
 
 @dataclass
@@ -153,7 +157,8 @@ class TrainedBatch:
 
 
 def train_batches(spark: SparkSession, rows: DataFrame, registry_dir: str, work_dir: str | None = None,
-                  settings: ForestSettings | None = None, max_parallel_fits: int = 4) -> list[TrainedBatch]:
+                  settings: ForestSettings | None = None, max_parallel_fits: int = 4,
+                  files: DataFrame | None = None) -> list[TrainedBatch]:
     """Clean each batch file, fit one forest per file and save it with its encoders.
 
     Models are saved as ``rf_employment_model_<model_id>`` in ``registry_dir`` and recorded in its
@@ -162,7 +167,7 @@ def train_batches(spark: SparkSession, rows: DataFrame, registry_dir: str, work_
     """
     settings = settings or ForestSettings()
     work_dir = work_dir or f"{registry_dir.rstrip('/')}/_work/{uuid.uuid4().hex}"
-    files, counts, vocab = prepare_training_table(spark, rows, work_dir)
+    files, counts, vocab = prepare_training_table(spark, rows, work_dir, files)
     file_rows = files.collect()
     per_label: dict[str, dict[int, int]] = {}
     for r in counts.collect():
@@ -175,7 +180,7 @@ def train_batches(spark: SparkSession, rows: DataFrame, registry_dir: str, work_
         emp, unemp = labels_count.get(1, 0), labels_count.get(0, 0)
         if n_rows == 0:
             return TrainedBatch(mid, path, 0, emp, unemp, None, None, None, None)
-        vocab_rows = vocab.where(F.col("file_path") == path).select(
+        vocab_rows = spark.read.parquet(f"{work_dir}/vocab/model_id={mid}").select(
             "column_name", "value", "category_index").collect()
         labels, _ = encoder_labels(vocab_rows, min(settings.max_bins, n_rows))
         train = spark.read.parquet(f"{work_dir}/training/model_id={mid}")
