@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,9 +42,21 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+@functools.cache
+def code_version() -> str:
+    """Hash of the library's own source, so outputs of a changed job are never reused."""
+    h = hashlib.sha1()
+    root = Path(__file__).resolve().parent
+    for p in sorted(root.rglob("*")):
+        if p.suffix in (".py", ".sql"):
+            h.update(str(p.relative_to(root)).encode())
+            h.update(p.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
-    """Stable output folder of one job over given inputs, below the shared root."""
-    return f"{shared_root(spark)}/empcast/{job}/{fingerprint(job, *inputs)}"
+    """Stable output folder of one job over given inputs and library version, below the shared root."""
+    return f"{shared_root(spark)}/empcast/{job}/{fingerprint(job, code_version(), *inputs)}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

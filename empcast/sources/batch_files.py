@@ -141,14 +141,30 @@ def write_batch_csvs(rows: DataFrame, out_dir: str, batch_col: str = "batch_numb
     fs.delete(staging_path, True)
 
 
-def read_batch_csvs(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read ``output<n>.csv`` files back as text, with their file name and line numbers.
+def discover_batch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_path, batch_number)`` of the CSV files in a folder, numbered by name from 1.
+
+    Only the file listing is read (no file contents); names sort in binary order, so
+    output10.csv comes before output2.csv, and other files such as notes.txt are ignored.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+             .select(F.col("path").alias("file_path"), F.lit(1).alias("line_no")))
+    return number_files(files).select("file_path", "batch_number")
+
+
+def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every CSV batch file in a folder, as ``(file_path, line_no, <15 fields as text>)``."""
+    return read_batch_csvs(spark, folder, "*.csv").drop("file_name")
+
+
+def read_batch_csvs(spark: SparkSession, out_dir: str, pattern: str = "output*.csv") -> DataFrame:
+    """Read batch CSV files back as text, with their path, file name and line numbers.
 
     Each file is one split (multi-line CSV is not split), so row ids rise in line order within a
     file; the first data line is line 2.
     """
     df = (spark.read.options(**CSV_OPTIONS).schema(schemas.STRING_RECORD_SCHEMA)
-          .option("pathGlobFilter", "output*.csv").option("recursiveFileLookup", "true").csv(out_dir)
+          .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").csv(out_dir)
           .withColumn("_file", F.col("_metadata.file_path"))
           .withColumn("_rid", F.monotonically_increasing_id()))
     first = df.groupBy("_file").agg(F.min("_rid").alias("_first"))

@@ -17,6 +17,26 @@ from empcast.functions import typing as TY
 MESSAGE_KEYS = ["partition", "offset"]
 
 
+def subscribe(spark: SparkSession, kafka_servers: str | None = None, topic: str = "kafka-server",
+              starting_offsets: str = "latest", topic_dir: str | None = None,
+              max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The topic as a stream of ``(partition, offset, timestamp, value)``.
+
+    From Kafka when servers are given: a new query starts at ``starting_offsets`` (the end, by
+    default), and afterwards its checkpoint holds the offsets it has committed. Otherwise from a
+    file-backed topic folder, whose new files become new micro-batches.
+    """
+    if kafka_servers:
+        reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+                  .option("subscribe", topic).option("startingOffsets", starting_offsets))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return reader.load().select("partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
+    if topic_dir is None:
+        raise ValueError("give topic_dir or kafka_servers")
+    return spark.readStream.schema(schemas.TOPIC_SCHEMA).parquet(topic_dir)
+
+
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset): rows captured twice are copies and collapse into one.
 

@@ -42,3 +42,16 @@ def test_preview_keeps_twenty_smallest_lines(spark):
     got = sorted(r["line_no"] for r in BF.preview(df).collect())
     assert got == list(range(2, 22))
     assert BF.preview(df).where(F.col("line_no") > 21).count() == 0
+
+
+def test_folder_discovery_and_rows(spark, scratch):
+    rows = [("x/a.csv", i + 2, n, *[f"v{n}-{i}"] * 15) for n in (1, 2, 10) for i in range(3)]
+    df = spark.createDataFrame(rows, "file_path string, line_no int, batch_number int, "
+                                     + ", ".join(f"{f} string" for f in schemas.FIELDS))
+    BF.write_batch_csvs(df, scratch)
+    with open(f"{scratch}/notes.txt", "w") as fh:
+        fh.write("made-up free text for the test\n")
+    found = {r["file_path"].rsplit("/", 1)[1]: r["batch_number"] for r in BF.discover_batch_files(spark, scratch).collect()}
+    assert found == {"output1.csv": 1, "output10.csv": 2, "output2.csv": 3}
+    back = BF.read_batch_folder(spark, scratch)
+    assert back.count() == 9 and back.where(F.col("line_no") == 2).count() == 3
