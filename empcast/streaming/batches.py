@@ -157,3 +157,28 @@ def trigger_batches(messages: DataFrame, max_rows: int = schemas.BATCH_SIZE) ->
             .groupBy("partition").applyInPandasWithState(
                 fn, "partition int, offset long, batch_id int", "batches long, last_offset long",
                 "append", GroupStateTimeout.NoTimeout))
+
+
+def dedupe_stream(messages: DataFrame) -> DataFrame:
+    """Each message once, taken per partition in offset order; the state is the last offset seen.
+
+    A copy captured again, in the same or a later micro-batch, has an offset already passed and
+    is dropped. Unlike a watermark, this never drops a message because its timestamp is old.
+    """
+    def fn(key, pdfs, state: GroupState):
+        frames = [p for p in pdfs if not p.empty]
+        last_off = state.get[0] if state.exists else None
+        if not frames:
+            return
+        pdf = pd.concat(frames).drop_duplicates("offset").sort_values("offset")
+        if last_off is not None:
+            pdf = pdf[pdf["offset"] > last_off]
+        if pdf.empty:
+            return
+        state.update((int(pdf["offset"].iloc[-1]),))
+        yield pdf[["partition", "offset", "timestamp", "value"]]
+
+    return (messages.select(F.col("partition").cast("int"), F.col("offset").cast("long"), "timestamp", "value")
+            .groupBy("partition").applyInPandasWithState(
+                fn, "partition int, offset long, timestamp timestamp, value string", "last_offset long",
+                "append", GroupStateTimeout.NoTimeout))
