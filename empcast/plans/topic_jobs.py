@@ -128,15 +128,19 @@ def ingest(spark: SparkSession, messages: DataFrame, out_dir: str, batch_size: i
     records with their batch.
     """
     distinct = TP.dedupe_messages(messages)
-    rejects = TP.message_rejects(distinct)
-    records = TP.conform_records(distinct, keep_meta=True)
-    labelled = BT.count_or_time_batches(records, batch_size, interval_seconds, max_batch=limit)
-    kept = labelled.join(records, ["partition", "offset"]).select(
+    # Parse and classify every message once; rejects, batching and the kept records all read
+    # the written table, each only the columns it needs.
+    classified = write_once(TP.classify(distinct), f"{out_dir}/classified")
+    records = classified.where(F.col("reason").isNull())
+    labelled = BT.count_or_time_batches(records.select("partition", "offset", "timestamp"),
+                                        batch_size, interval_seconds, max_batch=limit)
+    kept = labelled.join(records.select("partition", "offset", *schemas.FIELDS), ["partition", "offset"]).select(
         "partition", "offset", "batch_id", "closes_batch", *schemas.FIELDS)
     done = f"{out_dir}/offsets"
     written = write_once(kept, f"{out_dir}/records")
     if not TP.read_committed_offsets(spark, done):
-        write_once(rejects, f"{out_dir}/rejects")
+        write_once(classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value"),
+                   f"{out_dir}/rejects")
         BF.write_batch_csvs(written, f"{out_dir}/batches", batch_col="batch_id", order_col="offset",
                             group_cols=["partition"], named_files=named_files)
         TP.commit_offsets(spark, written, done)

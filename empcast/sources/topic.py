@@ -108,6 +108,13 @@ def _classified(messages: DataFrame) -> DataFrame:
     return messages.withColumn("reason", reason)
 
 
+def classify(messages: DataFrame) -> DataFrame:
+    """Messages with their reject ``reason`` (null for records) and the 15 fields, parsed once."""
+    rec = J.string_fields("value", schemas.FIELDS)
+    return _classified(messages).select("partition", "offset", "timestamp", "value", "reason",
+                                        *[rec[f].alias(f) for f in schemas.FIELDS])
+
+
 def conform_records(messages: DataFrame, keep_meta: bool = False) -> DataFrame:
     """Valid records in the fixed 15-column order; missing keys are null, values stay text.
 
