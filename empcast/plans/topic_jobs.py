@@ -86,7 +86,9 @@ def count_batches(spark: SparkSession, tables_dir: str, batch_size: int = schema
 
 
 def _cot(spark: SparkSession, tables_dir: str, batch_size: int, interval: float, max_batch: int | None = None) -> DataFrame:
-    return BT.count_or_time_batches(_messages(spark, tables_dir), batch_size, interval, max_batch=max_batch)
+    # Copies are dropped inside the batching step, which groups by partition and offset range.
+    messages = read_table(spark, tables_dir, "survey_messages")
+    return BT.count_or_time_batches(messages, batch_size, interval, max_batch=max_batch)
 
 
 def count_or_time_batches(spark: SparkSession, tables_dir: str, batch_size: int = schemas.BATCH_SIZE,
