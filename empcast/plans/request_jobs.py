@@ -36,8 +36,12 @@ def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests whose body cannot be read as a JSON object, with the reason."""
-    return RQ.payload_rejects(_requests(spark, tables_dir))
+    """Requests whose body cannot be read as a JSON object, with the reason, in their own table.
+
+    The scoring jobs still run the other requests (and answer these with 'Invalid JSON').
+    """
+    rejects = RQ.payload_rejects(_requests(spark, tables_dir))
+    return write_once(rejects, job_dir(spark, "request_payload_rejects", tables_dir))
 
 
 def request_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:

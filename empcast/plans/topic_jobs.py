@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from empcast import schemas
 from empcast.operators import batching as BT
-from empcast.session import job_dir, path_exists, read_table, write_once
+from empcast.session import fingerprint, job_dir, path_exists, read_table, write_once
 from empcast.sources import batch_files as BF
 from empcast.sources import topic as TP
 
@@ -28,13 +28,21 @@ def messages_from_committed_offsets(spark: SparkSession, tables_dir: str,
                                     group_dir: str | None = None) -> DataFrame:
     """Messages from each partition's committed offset on; uncommitted partitions start at the end.
 
-    The offsets come from ``committed`` when given, else from the consumer group's checkpoint
-    folder ``group_dir`` (see ``sources.topic.commit_offsets``).
+    The offsets come from ``committed`` when given. Otherwise they come from the consumer group's
+    checkpoint folder ``group_dir``: the rows read are written first (below the group folder), and
+    only then are the new offsets committed, so a crash in between re-reads the same rows.
     """
-    if committed is None:
-        committed = TP.read_committed_offsets(spark, group_dir) if group_dir else {}
-    return TP.messages_from_offsets(_messages(spark, tables_dir), committed).select(
+    if committed is not None or not group_dir:
+        offsets = committed if committed is not None else {}
+        return TP.messages_from_offsets(_messages(spark, tables_dir), offsets).select(
+            "partition", "offset", "timestamp", "value")
+    offsets = TP.read_committed_offsets(spark, group_dir)
+    read = TP.messages_from_offsets(_messages(spark, tables_dir), offsets).select(
         "partition", "offset", "timestamp", "value")
+    written = write_once(read, f"{group_dir.rstrip('/')}-reads/from-{fingerprint(sorted(offsets.items()))}")
+    if written.take(1):
+        TP.commit_offsets(spark, written, group_dir)
+    return written
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,8 +56,13 @@ def conform_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """Messages that cannot become records, with the reason."""
-    return TP.message_rejects(_messages(spark, tables_dir), strict=strict)
+    """Messages that cannot become records, with the reason, written to their own table.
+
+    With ``strict`` the job fails on the first reject instead, as a consumer without a rejects
+    table would stop.
+    """
+    rejects = TP.message_rejects(_messages(spark, tables_dir), strict=strict)
+    return write_once(rejects, job_dir(spark, "message_rejects", tables_dir))
 
 
 def typed_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,3 +47,15 @@ def test_published_values_round_trip(spark):
     src = spark.createDataFrame([tuple([1] + row)], "row_num bigint, " + ", ".join(f"{f} string" for f in schemas.FIELDS))
     value = TP.encode_messages(src).collect()[0]["value"]
     assert json.loads(value) == {f: ("" if v is None else v) for f, v in zip(schemas.FIELDS, row)}
+
+
+def test_offsets_commit_after_rows_are_written(spark, data_dir, scratch):
+    from empcast.plans import topic_jobs as TJ
+    group = f"{scratch}/group"
+    spark.createDataFrame([(0, 5), (1, 0)], "partition int, next_offset bigint").write.parquet(group)
+    first = TJ.messages_from_committed_offsets(spark, str(data_dir / "odd"), group_dir=group)
+    assert first.count() > 0 and set(r["partition"] for r in first.select("partition").distinct().collect()) <= {0, 1}
+    committed = TP.read_committed_offsets(spark, group)
+    assert committed[0] == first.where("partition = 0").agg({"offset": "max"}).collect()[0][0] + 1
+    again = TJ.messages_from_committed_offsets(spark, str(data_dir / "odd"), group_dir=group)
+    assert again.count() == 0
