@@ -19,7 +19,7 @@ from empcast.functions import typing as TY
 from empcast.operators import features as FE
 from empcast.operators import scoring as SC
 from empcast.operators import training as TR
-from empcast.session import job_dir, path_exists, read_table
+from empcast.session import is_committed, job_dir, path_exists, read_table, write_once
 from empcast.sources import batch_files as BF
 from empcast.sources import registry as RG
 
@@ -51,14 +51,14 @@ def train_registry(spark: SparkSession, rows: DataFrame, registry: str,
     Returns the training summary, one row per CSV file.
     """
     summary_dir = f"{registry}/_summary"
-    if not path_exists(spark, f"{summary_dir}/_SUCCESS"):
+    if not is_committed(spark, summary_dir):
         work_dir = f"{registry}/_work"
         if path_exists(spark, work_dir):
             work_dir = f"{registry}/_work-{TR.now_ms()}"
         batches = TR.train_batches(spark, rows, registry, work_dir, settings)
         data = [(b.model_id, b.file_path, b.n_rows, b.employed_rows, b.unemployed_rows, b.correct,
                  b.num_classes, b.max_depth, b.path, work_dir) for b in batches]
-        spark.createDataFrame(data, SUMMARY_SCHEMA).coalesce(1).write.mode("append").parquet(summary_dir)
+        write_once(spark.createDataFrame(data, SUMMARY_SCHEMA).coalesce(1), summary_dir)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from empcast import schemas
 from empcast.operators import batching as BT
-from empcast.session import fingerprint, job_dir, path_exists, read_table, write_once
+from empcast.session import fingerprint, is_committed, job_dir, read_table, write_once
 from empcast.sources import batch_files as BF
 from empcast.sources import topic as TP
 
@@ -88,8 +88,8 @@ def publish_source_to_topic(spark: SparkSession, tables_dir: str, topic_dir: str
         TP.publish(messages, kafka_servers=kafka_servers)
         return messages
     topic_dir = topic_dir or job_dir(spark, "publish_source_to_topic", tables_dir)
-    if not path_exists(spark, f"{topic_dir}/_SUCCESS"):
-        messages.repartitionByRange("row_num").write.mode("append").parquet(topic_dir)
+    if not is_committed(spark, topic_dir):
+        write_once(messages.repartitionByRange("row_num"), topic_dir)
     return spark.read.parquet(topic_dir).select("row_num", "value")
 
 

@@ -72,13 +72,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+COMMIT_MARKER = "_EMPCAST_COMMITTED"
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished: Spark's success file or our own commit marker."""
+    return path_exists(spark, f"{path}/{COMMIT_MARKER}") or path_exists(spark, f"{path}/_SUCCESS")
+
+
 def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Write ``df`` to ``path`` unless an earlier run already committed it, then read it back.
 
-    Spark's commit protocol publishes files only when the whole job succeeds (marked by
-    ``_SUCCESS``), so a rerun after a failure writes once more and a rerun after success skips.
+    Spark's commit protocol publishes files only when the whole job succeeds, and a marker is
+    written right after that commit (also where success files are turned off), so a rerun after
+    a failure writes once more and a rerun after success only reads.
     """
     spark = df.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if not is_committed(spark, path):
         df.write.mode("append").format(fmt).options(**options).save(path)
+        _touch(spark, f"{path}/{COMMIT_MARKER}")
     return spark.read.format(fmt).options(**options).load(path)
