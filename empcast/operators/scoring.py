@@ -189,6 +189,10 @@ def score_vectors(rows: DataFrame, models: dict[int, PipelineModel], keep: list[
 
     A forest trained on nine features reads the first nine slots of a longer vector.
     """
+    if not models:
+        return (rows.select(*keep, F.col(model_col)).limit(0)
+                .withColumn("prediction", F.lit(None).cast("double"))
+                .withColumn("employment_label", F.lit(None).cast("string")))
     prepared = rows.withColumn("_vec", array_to_vector(F.col(features_col)))
     parts = []
     for mid in sorted(models):

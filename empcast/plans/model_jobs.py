@@ -114,6 +114,9 @@ def score_table_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = models_of(spark, registry)
     source = read_table(spark, tables_dir, "survey_source").select("row_num", *TY.typed_fields())
     scorable = source.where(FE.numeric_mask())
+    if not models:
+        return SC.score(scorable.withColumn("model_id", F.lit(None).cast("int")), {}, ["row_num"]).select(
+            "row_num", "model_id", "prediction", "employment_label")
     parts = []
     for mid in sorted(models):
         sub = scorable.withColumn("model_id", F.lit(mid))
