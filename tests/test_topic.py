@@ -59,3 +59,14 @@ def test_offsets_commit_after_rows_are_written(spark, data_dir, scratch):
     assert committed[0] == first.where("partition = 0").agg({"offset": "max"}).collect()[0][0] + 1
     again = TJ.messages_from_committed_offsets(spark, str(data_dir / "odd"), group_dir=group)
     assert again.count() == 0
+
+
+def test_publish_law_on_source_rows(spark, data_dir, scratch):
+    from empcast.plans import topic_jobs as TJ
+    tables = str(data_dir / "odd")
+    out = {r["row_num"]: json.loads(r["value"])
+           for r in TJ.publish_source_to_topic(spark, tables, topic_dir=f"{scratch}/topic").collect()}
+    src = spark.read.parquet(f"{tables}/survey_source.parquet").collect()
+    assert len(out) == len(src)
+    for r in src:
+        assert out[r["row_num"]] == {f: ("" if r[f] is None else r[f]) for f in schemas.FIELDS}
