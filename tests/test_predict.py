@@ -39,3 +39,14 @@ def test_multi_model_route_and_history(spark, data_dir):
     assert appended.count() == successes
     again = RJ.history_append(spark, tables)
     assert again.count() == successes
+
+
+def test_stream_scoring_equals_table_scoring(spark, data_dir):
+    from empcast.plans import stream_jobs as SJ
+    tables = str(data_dir / "sf0.01")
+    got = SJ.stream_predict_requests(spark, tables).drop("route")
+    single = RJ.predict_employed_single_model(spark, tables).withColumn("position", F.lit(0))
+    want = RJ.predict_multi_models(spark, tables).unionByName(single.select(
+        "request_id", "position", "model_id", "employment_status", "error"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
