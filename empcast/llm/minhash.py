@@ -15,10 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from empcast.llm.components import connected_components
+from empcast.llm.components import connected_components, local_roots
 from empcast.llm.frames import checkpointed, slices, texts, unused
 from empcast.llm.vectors import in_blocks
 from empcast.session import read_table
@@ -29,6 +30,10 @@ REGISTERS = BANDS * ROWS
 #: Pairs whose registers agree less often than this are not verified: of pairs with a similarity of 0.8,
 #: fewer than one in a million do.
 LEAST_AGREEMENT = 0.62
+#: Partners that a document is verified with first. All others follow unless links already join them.
+FIRST_PARTNERS = 2
+#: Texts of one side that a task compares at a time.
+BLOCK_TEXTS = 1_000
 
 # Turns ASCII characters that are in no word into spaces.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -154,16 +159,21 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(np.sum(1 / (later / x + earlier / y)))
 
 
-def agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs whose registers agree often enough to be verified."""
-    @F.arrow_udf("boolean")
-    def agree(a: pa.Array, b: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in (a, b))
-        return pa.array((x == y).mean(axis=1) >= LEAST_AGREEMENT)
+@F.arrow_udf(DoubleType())
+def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The share of registers in which two signatures agree."""
+    x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in (a, b))
+    return pa.array((x == y).mean(axis=1))
 
+
+def closest(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """For every ``b`` of ``pairs(a, b)``, the partners whose registers agree with it most often."""
     for side in ("a", "b"):
         pairs = pairs.join(signed.select(F.col("id").alias(side), F.col("signature").alias(f"of_{side}")), side)
-    return pairs.where(agree("of_a", "of_b")).select("a", "b")
+    order = Window.partitionBy("b").orderBy(F.desc("agreement"), "a")
+    return (pairs.select("a", "b", agreement("of_a", "of_b").alias("agreement"))
+            .where(F.col("agreement") >= LEAST_AGREEMENT)
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIRST_PARTNERS).select("a", "b"))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
@@ -191,9 +201,10 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     document with that id. Texts without words, null ones too, are classes of their own. Rows that
     repeat an id are one document. No documents give no rows.
 
-    Equal contents are compared once. Within a bucket every document is first compared with the
-    bucket's smallest. Buckets which that leaves in one piece, as it does with groups of copies, are
-    done; in the others, documents of different pieces are compared in blocks.
+    Equal contents are compared once. Each bucket has a pivot drawn at random, so a document meets other
+    members of its group in other bands, and is first verified with the pivots closest to it. Buckets
+    which that leaves in one piece, as it does with groups of copies, are done; in the others, documents
+    of different pieces are compared in blocks.
     """
     signed = checkpointed(signatures(docs))
     content = signed.groupBy("content").agg(F.min("id").alias("first"), F.any_value("bands").alias("bands"),
@@ -201,18 +212,20 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     content = checkpointed(content)
     distinct = content.select(F.col("first").alias("id"), "bands", "signature")
     entries = distinct.select("id", F.posexplode("bands").alias("band", "value"))
-    buckets = entries.groupBy("band", "value").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n"))
+    buckets = entries.groupBy("band", "value").agg(
+        F.min_by("id", F.xxhash64("id", "band")).alias("pivot"), F.count(F.lit(1)).alias("n"))
     buckets = checkpointed(entries.join(buckets.where("n > 1"), ["band", "value"]))
-    pairs = buckets.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = checkpointed(verified(agreeing(pairs, distinct), docs, least))
+    pairs = buckets.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    links = checkpointed(verified(closest(pairs, distinct), docs, least))
 
     pieces = connected_components(links)
     placed = buckets.where("n > 2").join(pieces, "id", "left").withColumn("piece", F.coalesce("component", "id"))
     open_buckets = (placed.groupBy("band", "value").agg(F.min("piece").alias("least"), F.max("piece").alias("most"))
                     .where("least < most").select("band", "value"))
-    rest = checkpointed(placed.where("id > pivot").join(open_buckets, ["band", "value"])
+    rest = checkpointed(placed.join(open_buckets, ["band", "value"])
                         .select("band", "value", "id", "piece"))
-    more = checkpointed(verified(_across_pieces(rest.join(distinct.select("id", "signature"), "id")), docs, least))
+    whole = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+    more = checkpointed(_across_pieces(rest.join(whole, "id"), least))
     classes = connected_components(links.unionByName(more)).withColumnRenamed("id", "first")
 
     found = (signed.select("id", "content").join(content.select("content", "first"), "content")
@@ -222,23 +235,61 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
             .select("doc_id", class_id.alias("class_id"), F.col("doc_id").eqNullSafe(class_id).alias("kept")))
 
 
-def _across_pieces(rows: DataFrame) -> DataFrame:
-    """Pairs of one bucket that lie in different pieces and agree often enough to be verified."""
+def _across_pieces(rows: DataFrame, least: float) -> DataFrame:
+    """Links between documents that share a bucket but lie in different pieces.
+
+    Each task compares two blocks of whole texts at once, and passes on a spanning forest of the links.
+    """
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        a = b = np.zeros(0, np.int64)
         if left.num_rows and right.num_rows:
-            x, y = (np.frombuffer(b"".join(t.column("signature").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-                    for t in (left, right))
+            sides = [shingles([t or "" for t in x.column("text").to_pylist()]) for x in (left, right)]
             (i, p), (j, q) = ((np.asarray(t.column("id")), np.asarray(t.column("piece"))) for t in (left, right))
-            for at in range(len(x)):
-                others = np.flatnonzero((j > i[at]) & (q != p[at]))
-                near = others[(y[others] == x[at]).mean(axis=1) >= LEAST_AGREEMENT]
-                a.append(np.full(len(near), i[at]))
-                b.append(j[near])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
-
-    left, right, keys = in_blocks(rows, rows.toDF(*rows.columns), ["band", "value"])
-    return (left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "a long, b long").distinct())
+            x, y = np.nonzero(_similar(*sides, len(i), len(j), least, p[:, None] != q[None, :]))
+            names, at = np.unique(np.concatenate([i[x], j[y]]), return_inverse=True)
+            a, b = names, names[local_roots(len(names), at[:len(x)], at[len(x):])]
+        return pa.table({"a": a, "b": b})
+
+    left, right, keys = in_blocks(rows, rows.toDF(*rows.columns), ["band", "value"], BLOCK_TEXTS)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "a long, b long").where("a != b")
+
+
+Shingles = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _similar(left: Shingles, right: Shingles, rows: int, columns: int, least: float, wanted: np.ndarray) -> np.ndarray:
+    """Which wanted pairs of documents have a similarity of ``least`` or more.
+
+    The sum of ``sqrt(a_i b_i)`` over normed weights is a product of two matrices and never below the
+    similarity. For texts without repeated runs it gives the similarity itself; only other pairs above
+    ``least`` are worked out one by one.
+    """
+    common = np.intersect1d(left[1], right[1])
+    near = np.zeros((rows, columns))
+    sides = []
+    for (doc, element, weight), n in ((left, rows), (right, columns)):
+        total, size = np.bincount(doc, weight, n), np.bincount(doc, minlength=n)
+        known = np.isin(element, common)
+        place = np.searchsorted(common, element[known])
+        sides.append((doc[known], place, np.sqrt(weight / total[doc])[known], total, size))
+    for start in range(0, len(common), 4096):
+        parts = []
+        for (doc, place, share, _, _), n in zip(sides, (rows, columns)):
+            inside = (place >= start) & (place < start + 4096)
+            part = np.zeros((n, min(4096, len(common) - start)), np.float32)
+            part[doc[inside], place[inside] - start] = share[inside]
+            parts.append(part)
+        near += parts[0] @ parts[1].T
+    (_, _, _, total_a, size_a), (_, _, _, total_b, size_b) = sides
+    plain = (total_a == size_a)[:, None] & (total_b == size_b)[None, :]
+    shared = np.rint(near * np.sqrt(np.outer(size_a, size_b)))
+    found = wanted & plain & (shared >= least * np.maximum(size_a[:, None] + size_b[None, :] - shared, 1) - 1e-9)
+    cuts = [np.searchsorted(doc, np.arange(n + 1)) for (doc, _, _), n in ((left, rows), (right, columns))]
+    for i, j in zip(*np.nonzero(wanted & ~plain & (near >= least - 1e-3))):
+        a, b = (tuple(x[cut[k]:cut[k + 1]] for x in side[1:]) for side, cut, k in
+                ((left, cuts[0], i), (right, cuts[1], j)))
+        found[i, j] = similarity(a, b) >= least
+    return found
 
 
 def drop_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from empcast.llm.frames import checkpointed
 
-#: Rows of one side that a task compares at a time; larger cells are cut into blocks of this size.
+#: Vectors of one side that a task compares at a time; larger cells are cut into blocks of this size.
 BLOCK_ROWS = 8_000
 #: Cells above that size that are sent to every task; with more of them, rows are joined by a shuffle.
 BROADCAST_CELLS = 100_000
@@ -38,14 +38,15 @@ def cosines(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.nd
     return np.clip(np.concatenate(parts), -1, 1) if parts else np.zeros(0)
 
 
-def in_blocks(left: DataFrame, right: DataFrame, cell: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def in_blocks(left: DataFrame, right: DataFrame, cell: list[str], rows: int = BLOCK_ROWS
+              ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with the keys under which every pair of rows of a cell meets exactly once.
 
     Rows have an ``id``. A cell with many rows on a side is cut into blocks on that side, and the other
     side's rows go to each of them, so no group is larger than a few blocks whatever the cell's size.
     """
     def sizes(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name)).where(F.col(name) > 1)
+        return side.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / rows).alias(name)).where(F.col(name) > 1)
 
     large = checkpointed(sizes(left, "n_left").join(sizes(right, "n_right"), cell, "full"))
     if large.count() <= BROADCAST_CELLS:
