@@ -16,10 +16,40 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Standard JSON only: no quotes but double ones.
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def object_entries(c: str | Column) -> Column:
+    """A JSON object's keys and values as a map of text; null when the text is not exactly one object.
+
+    Strings are decoded and other values are their JSON text. The text is parsed as the only element of
+    an array, so anything before or after the object makes it invalid.
+    """
+    entries = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<map<string,string>>", _STRICT)
+    # The lambda names the parsed array, so that it is parsed once.
+    only = F.transform(F.array(entries), lambda x: F.when(F.size(x) == 1, F.try_element_at(x, F.lit(1))))
+    return F.element_at(only, 1)
+
+
+def entry(entries: str | Column, key: str) -> Column:
+    """The text under ``key``; null where the key is absent or its value is null."""
+    return F.try_element_at(_col(entries), F.lit(key))
+
+
+def is_other_json(c: str | Column) -> Column:
+    """Whether text that is no object is another JSON value, also one that repeats keys further down."""
+    c = _col(c)
+    items = F.from_json(F.when(c.rlike(r"^\s*\[[\s\S]*\]\s*$"), F.concat(F.lit("["), c, F.lit("]"))), "array<array<string>>",
+                        _STRICT)
+    values = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    one = F.try_variant_get(values, "$[0]", "variant").isNotNull() & F.try_variant_get(values, "$[1]", "variant").isNull()
+    return F.coalesce(one, F.lit(False)) | F.coalesce(F.size(items) == 1, F.lit(False))
+
+
 def object_keys(c: str | Column) -> Column:
     """Top-level key names of a JSON object, in text order; null when the text is not one object."""
-    c = _col(c)
-    return F.when(c.rlike(r"\}\s*$"), F.json_object_keys(c))
+    return F.map_keys(object_entries(c))
 
 
 def is_object(c: str | Column) -> Column:
@@ -30,7 +60,7 @@ def is_object(c: str | Column) -> Column:
 def is_json(c: str | Column) -> Column:
     """True when the text parses as a JSON value of any kind."""
     c = _col(c)
-    return F.coalesce(is_object(c) | F.try_parse_json(c).isNotNull(), F.lit(False))
+    return F.coalesce(is_object(c) | is_other_json(c), F.lit(False))
 
 
 def string_fields(c: str | Column, names: list[str]) -> Column:

@@ -97,12 +97,13 @@ def build_encoders(labels: list[list[str]]) -> list:
 def fit_forest(train: DataFrame, labels: list[list[str]], settings: ForestSettings, n_rows: int) -> PipelineModel:
     """Fit one batch's weighted forest and return encoders plus forest as one pipeline.
 
-    The rows are laid out in a fixed number of range slices sorted by line, so the same seed gives
-    the same trees on every run.
+    Rows are laid out by line number, in slices of fixed bounds, so the same seed gives the same trees
+    on every run.
     """
     encoders = build_encoders(labels)
     slices = max(1, -(-n_rows // settings.rows_per_slice))
-    laid_out = train.repartitionByRange(slices, "line_no").sortWithinPartitions("line_no")
+    slice_of = F.floor(F.col("line_no") / settings.rows_per_slice)
+    laid_out = train.repartition(slices, slice_of).sortWithinPartitions("line_no")
     prepared = SQLTransformer(statement=LABEL_STAGE).transform(PipelineModel(stages=encoders).transform(laid_out))
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight",
@@ -136,7 +137,7 @@ def prepare_training_table(spark: SparkSession, rows: DataFrame, work_dir: str,
     weights = class_weights(counts)
     vocab = FE.vocabulary(BF.csv_rows(rows))
     table = (attach_weights(training, weights).join(files.select("file_path", "model_id"), "file_path")
-             .repartition("model_id"))
+             .repartitionByRange("model_id", "line_no"))
     table.write.mode("errorifexists").partitionBy("model_id").parquet(f"{work_dir}/training")
     (vocab.join(files.select("file_path", "model_id"), "file_path").repartition("model_id")
      .write.mode("errorifexists").partitionBy("model_id").parquet(f"{work_dir}/vocab"))

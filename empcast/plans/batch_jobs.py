@@ -124,11 +124,12 @@ def preview_batch_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> Dat
 def batch_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each batch file's rows as ``output<n>.csv`` with a header and read them back as text."""
     rows = BF.csv_rows(_rows(spark, tables_dir))
-    files = BF.number_files(rows).select("file_path", "batch_number")
+    # File numbers start anew in each input folder, so each has its own output folder.
+    folder = F.sha1(F.regexp_extract("file_path", "^(.*)/", 1))
+    files = BF.number_files(rows).select("file_path", "batch_number", folder.alias("folder"))
     out_dir = out_dir or job_dir(spark, "batch_csv_round_trip", tables_dir)
-    numbered = rows.join(files, "file_path")
-    BF.write_batch_csvs(numbered, out_dir)
-    back = BF.read_batch_csvs(spark, out_dir).drop("file_path")
-    names = files.select("file_path", F.concat(F.lit("output"), F.col("batch_number").cast("string"),
-                                               F.lit(".csv")).alias("file_name"))
-    return back.join(names, "file_name").select("file_path", "line_no", *schemas.FIELDS)
+    BF.write_batch_csvs(rows.join(files, "file_path"), out_dir, group_cols=["folder"])
+    back = BF.read_batch_csvs(spark, out_dir).withColumn("folder", F.regexp_extract("file_path", "folder=([0-9a-f]+)/", 1))
+    names = files.select("file_path", "folder", F.concat(F.lit("output"), F.col("batch_number").cast("string"),
+                                                         F.lit(".csv")).alias("file_name"))
+    return back.drop("file_path").join(names, ["folder", "file_name"]).select("file_path", "line_no", *schemas.FIELDS)

@@ -36,7 +36,7 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("work_dir", T.StringType()),
 ])
 
-_loaded: dict[str, dict[int, PipelineModel]] = {}
+_loaded: dict[tuple[str, str], dict[int, PipelineModel]] = {}
 
 
 def registry_for(spark: SparkSession, tables_dir: str, settings: TR.ForestSettings | None = None) -> str:
@@ -69,10 +69,11 @@ def trained_models(spark: SparkSession, tables_dir: str, settings: TR.ForestSett
 
 
 def models_of(spark: SparkSession, registry: str) -> dict[int, PipelineModel]:
-    """Every current model of a registry, loaded once per process."""
-    if registry not in _loaded:
-        _loaded[registry] = RG.load_models(spark, registry)
-    return _loaded[registry]
+    """Every current model of a registry, loaded once per Spark application."""
+    key = spark.sparkContext.applicationId, registry
+    if key not in _loaded:
+        _loaded[key] = RG.load_models(spark, registry)
+    return _loaded[key]
 
 
 def train_models_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

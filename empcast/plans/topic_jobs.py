@@ -4,12 +4,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from empcast import schemas
 from empcast.operators import batching as BT
-from empcast.session import fingerprint, is_committed, job_dir, read_table, write_once
+from empcast.session import is_committed, job_dir, read_table, write_once
 from empcast.sources import batch_files as BF
 from empcast.sources import topic as TP
 
@@ -29,19 +31,20 @@ def messages_from_committed_offsets(spark: SparkSession, tables_dir: str,
     """Messages from each partition's committed offset on; uncommitted partitions start at the end.
 
     The offsets come from ``committed`` when given. Otherwise they come from the consumer group's
-    checkpoint folder ``group_dir``: the rows read are written first (below the group folder), and
-    only then are the new offsets committed, so a crash in between re-reads the same rows.
+    checkpoint folder ``group_dir``. Each run reads up to the end that a partition has as it starts,
+    writes the rows below the group folder, and only then commits the ends of all partitions, so a
+    crash in between re-reads the same rows and the next run goes on where this one stopped.
     """
     if committed is not None or not group_dir:
         offsets = committed if committed is not None else {}
         return TP.messages_from_offsets(_messages(spark, tables_dir), offsets).select(
             "partition", "offset", "timestamp", "value")
     offsets = TP.read_committed_offsets(spark, group_dir)
-    read = TP.messages_from_offsets(_messages(spark, tables_dir), offsets).select(
-        "partition", "offset", "timestamp", "value")
-    written = write_once(read, f"{group_dir.rstrip('/')}-reads/from-{fingerprint(sorted(offsets.items()))}")
-    if written.take(1):
-        TP.commit_offsets(spark, written, group_dir)
+    messages = _messages(spark, tables_dir)
+    ends = TP.partition_ends(messages)
+    read = TP.messages_from_offsets(messages, offsets, ends).select("partition", "offset", "timestamp", "value")
+    written = write_once(read, f"{group_dir.rstrip('/')}-reads/{uuid.uuid4().hex}")
+    TP.commit_offsets(spark, {p: max(end, offsets.get(p, 0)) for p, end in ends.items()}, group_dir)
     return written
 
 
@@ -89,7 +92,7 @@ def publish_source_to_topic(spark: SparkSession, tables_dir: str, topic_dir: str
         return messages
     topic_dir = topic_dir or job_dir(spark, "publish_source_to_topic", tables_dir)
     if not is_committed(spark, topic_dir):
-        write_once(messages.repartitionByRange("row_num"), topic_dir)
+        write_once(messages.repartitionByRange("row_num").sortWithinPartitions("row_num"), topic_dir)
     return spark.read.parquet(topic_dir).select("row_num", "value")
 
 
@@ -158,7 +161,7 @@ def ingest(spark: SparkSession, messages: DataFrame, out_dir: str, batch_size: i
                    f"{out_dir}/rejects")
         BF.write_batch_csvs(written, f"{out_dir}/batches", batch_col="batch_id", order_col="offset",
                             group_cols=["partition"], named_files=named_files)
-        TP.commit_offsets(spark, written, done)
+        TP.commit_offsets(spark, TP.partition_ends(written), done)
     return written
 
 

@@ -15,11 +15,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """Read one input table of ``tables_dir`` as a file stream (new files become new micro-batches)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read one input table of ``tables_dir``, a file or a folder of part files, as a file stream.
+
+    New files become new micro-batches.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isFile():
+        # A file stream watches a folder, so a single file is picked from the one around it.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,9 +62,27 @@ def code_version() -> str:
     return h.hexdigest()[:12]
 
 
-def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
-    """Stable output folder of one job over given inputs and library version, below the shared root."""
-    return f"{shared_root(spark)}/empcast/{job}/{fingerprint(job, code_version(), *inputs)}"
+def files_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of every file at or below ``path``; empty where there is nothing."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
+def job_dir(spark: SparkSession, job: str, tables_dir: str, *settings: object) -> str:
+    """Output folder of one job over the present files of ``tables_dir``, below the shared root.
+
+    The same files, settings and library version give the same folder, so a restarted job resumes from
+    its own outputs. Once a file is added or changed, the job has a new folder and computes anew.
+    """
+    state = files_state(spark, tables_dir)
+    return f"{shared_root(spark)}/empcast/{job}/{fingerprint(job, code_version(), tables_dir, state, *settings)}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -114,7 +114,7 @@ def write_batch_csvs(rows: DataFrame, out_dir: str, batch_col: str = "batch_numb
     keys = group_cols + [batch_col]
     (rows.repartition(n_parts, *keys).sortWithinPartitions(*keys, order_col)
      .select(*keys, *schemas.FIELDS)
-     .write.options(**CSV_OPTIONS).option("emptyValue", '""').partitionBy(*keys)
+     .write.options(**CSV_OPTIONS).option("emptyValue", '""').option("maxRecordsPerFile", 0).partitionBy(*keys)
      .mode("errorifexists" if named_files else "append").csv(staging))
     if not named_files:
         return
@@ -135,7 +135,8 @@ def write_batch_csvs(rows: DataFrame, out_dir: str, batch_col: str = "batch_numb
                 continue
             fs.mkdirs(target.getParent())
             parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().endswith(".csv")]
-            fs.rename(parts[0], target)
+            if len(parts) != 1 or not fs.rename(parts[0], target):
+                raise OSError(f"could not move {[p.toString() for p in parts]} to {target.toString()}")
 
     walk(staging_path, [])
     fs.delete(staging_path, True)

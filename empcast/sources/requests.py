@@ -45,7 +45,7 @@ def payload_rejects(requests: DataFrame) -> DataFrame:
     reason = (
         F.when(F.coalesce(F.trim(F.regexp_replace(body, r"\s", "")), F.lit("")) == "", F.lit("empty"))
         .when(J.is_object(body), F.lit(None).cast("string"))
-        .when(F.try_parse_json(body).isNotNull(), F.lit("not_object"))
+        .when(J.is_other_json(body), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
     return (distinct_requests(requests).select("request_id", "route", reason.alias("reason"))
@@ -54,7 +54,8 @@ def payload_rejects(requests: DataFrame) -> DataFrame:
 
 def predict_requests(requests: DataFrame) -> DataFrame:
     """Parsed requests of both predict routes whose body is a JSON object."""
-    p = parsed(distinct_requests(requests).where(F.col("route").isin(schemas.ROUTE_SINGLE, schemas.ROUTE_MULTI)))
+    routed = requests.where(F.col("route").isin(schemas.ROUTE_SINGLE, schemas.ROUTE_MULTI))
+    p = parsed(distinct_requests(routed))
     return p.where(F.col("is_object"))
 
 

@@ -7,12 +7,13 @@ which batch jobs read with ``spark.read`` and streaming jobs with ``spark.readSt
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from empcast import schemas
 from empcast.functions import json as J
 from empcast.functions import typing as TY
+from empcast.session import write_once
 
 MESSAGE_KEYS = ["partition", "offset"]
 
@@ -46,19 +47,21 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEYS)
 
 
-def messages_from_offsets(messages: DataFrame, committed: dict[int, int]) -> DataFrame:
-    """Messages at or after each partition's committed offset; partitions without one give nothing.
+def messages_from_offsets(messages: DataFrame, committed: dict[int, int], ends: dict[int, int] | None = None
+                          ) -> DataFrame:
+    """Messages from each partition's committed offset up to its end; partitions without one give nothing.
 
     A consumer group that has committed nothing for a partition starts at its end, so it reads none
     of the rows already there. The offsets are a literal map, so the filter stays a plain predicate.
     """
     if not committed:
         return messages.limit(0)
-    pairs = []
-    for p, o in sorted(committed.items()):
-        pairs += [F.lit(int(p)), F.lit(int(o)).cast("bigint")]
-    start = F.element_at(F.create_map(*pairs), F.col("partition"))
-    return messages.where(F.col("partition").isin(list(committed)) & (F.col("offset") >= start))
+    def offset_in(offsets: dict[int, int]) -> Column:
+        pairs = [F.lit(int(x)).cast(kind) for item in sorted(offsets.items()) for x, kind in zip(item, ("int", "bigint"))]
+        return F.element_at(F.create_map(*pairs), F.col("partition"))
+
+    read = messages.where(F.col("partition").isin(list(committed)) & (F.col("offset") >= offset_in(committed)))
+    return read.where(F.col("offset") < offset_in(ends)) if ends else read
 
 
 def read_committed_offsets(spark: SparkSession, group_dir: str) -> dict[int, int]:
@@ -73,12 +76,18 @@ def read_committed_offsets(spark: SparkSession, group_dir: str) -> dict[int, int
     return {int(r["partition"]): int(r["next_offset"]) for r in rows}
 
 
-def commit_offsets(spark: SparkSession, read: DataFrame, group_dir: str) -> None:
-    """Record the next offset per partition after the rows read were written.
+def partition_ends(messages: DataFrame) -> dict[int, int]:
+    """The offset after the last message of each partition."""
+    ends = messages.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
+    return {int(r["partition"]): int(r["end"]) for r in ends}
+
+
+def commit_offsets(spark: SparkSession, ends: dict[int, int], group_dir: str) -> None:
+    """Record the next offset of each partition after the rows before it were written.
 
     One small row per partition is appended; the latest (largest) offset wins on reading.
     """
-    (read.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+    (spark.createDataFrame(sorted(ends.items()), "partition int, next_offset long")
      .coalesce(1).write.mode("append").parquet(group_dir))
 
 
@@ -88,21 +97,23 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A field is the string under exactly that key (escapes decoded); a non-string value gives its
     JSON text; an absent key or JSON null gives null. Non-objects give 15 nulls.
     """
-    obj = J.is_object("value")
-    rec = J.string_fields("value", schemas.FIELDS)
-    return messages.select(
-        "partition", "offset", obj.alias("is_object"),
-        *[F.when(obj, rec[f]).alias(f) for f in schemas.FIELDS],
-    )
+    parsed = messages.select("partition", "offset", J.object_entries("value").alias("_entries"))
+    return parsed.select("partition", "offset", F.col("_entries").isNotNull().alias("is_object"), *_fields())
+
+
+def _fields() -> list[Column]:
+    return [J.entry("_entries", f).alias(f) for f in schemas.FIELDS]
 
 
 def _classified(messages: DataFrame) -> DataFrame:
-    keys = J.object_keys("value")
+    """Messages with their entries, parsed once, and the reason why they are no records."""
+    messages = messages.withColumn("_entries", J.object_entries("value"))
+    keys = F.map_keys("_entries")
     unknown = F.array_except(keys, F.array(*[F.lit(f) for f in schemas.FIELDS]))
     reason = (
         F.when(keys.isNotNull() & (F.size(unknown) > 0), F.lit("unknown_key"))
         .when(keys.isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json("value").isNotNull(), F.lit("not_object"))
+        .when(J.is_other_json("value"), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
     return messages.withColumn("reason", reason)
@@ -110,9 +121,7 @@ def _classified(messages: DataFrame) -> DataFrame:
 
 def classify(messages: DataFrame) -> DataFrame:
     """Messages with their reject ``reason`` (null for records) and the 15 fields, parsed once."""
-    rec = J.string_fields("value", schemas.FIELDS)
-    return _classified(messages).select("partition", "offset", "timestamp", "value", "reason",
-                                        *[rec[f].alias(f) for f in schemas.FIELDS])
+    return _classified(messages).select("partition", "offset", "timestamp", "value", "reason", *_fields())
 
 
 def conform_records(messages: DataFrame, keep_meta: bool = False) -> DataFrame:
@@ -122,11 +131,10 @@ def conform_records(messages: DataFrame, keep_meta: bool = False) -> DataFrame:
     object is a record. Everything else is left to ``message_rejects``.
     """
     meta = ["timestamp"] if keep_meta else []
-    rec = J.string_fields("value", schemas.FIELDS)
     return (
         _classified(messages)
         .where(F.col("reason").isNull())
-        .select("partition", "offset", *meta, *[rec[f].alias(f) for f in schemas.FIELDS])
+        .select("partition", "offset", *meta, *_fields())
     )
 
 
@@ -172,3 +180,19 @@ def publish(messages: DataFrame, topic_dir: str | None = None, kafka_servers: st
     if topic_dir is None:
         raise ValueError("give topic_dir or kafka_servers")
     messages.write.mode("overwrite").parquet(topic_dir)
+
+
+def write_in_offset_order(messages: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> str:
+    """Write a captured topic as files that follow one another in offset order, and return their folder.
+
+    Offset ranges of about ``rows_per_file`` messages are written in turn, one file each, so a stream that
+    takes files by age sees every partition's messages in order.
+    """
+    files = max(2, -(-messages.count() // rows_per_file))
+    cuts = messages.approxQuantile("offset", [i / files for i in range(1, files)], 0.01)
+    bounds = [None, *sorted({int(c) for c in cuts}), None]
+    for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        part = messages if low is None else messages.where(F.col("offset") >= low)
+        part = part if high is None else part.where(F.col("offset") < high)
+        write_once(part.coalesce(1), f"{folder}/range-{number:06d}")
+    return folder
