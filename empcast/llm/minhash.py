@@ -225,18 +225,19 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     rest = checkpointed(placed.join(open_buckets, ["band", "value"])
                         .select("band", "value", "id", "piece"))
     whole = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    more = checkpointed(_across_pieces(rest.join(whole, "id"), least))
-    classes = connected_components(links.unionByName(more)).withColumnRenamed("id", "first")
+    merged = connected_components(_across_pieces(rest, whole, least)).toDF("piece", "whole_class")
 
     found = (signed.select("id", "content").join(content.select("content", "first"), "content")
-             .join(classes, "first", "left").groupBy("id").agg(F.min(F.coalesce("component", "first")).alias("class_id")))
+             .join(pieces.toDF("first", "component"), "first", "left")
+             .withColumn("piece", F.coalesce("component", "first")).join(merged, "piece", "left")
+             .groupBy("id").agg(F.min(F.coalesce("whole_class", "piece")).alias("class_id")))
     class_id = F.coalesce("class_id", "doc_id")
     return (docs.select(F.col("doc_id").cast("long")).join(found, F.col("doc_id") == found["id"], "left")
             .select("doc_id", class_id.alias("class_id"), F.col("doc_id").eqNullSafe(class_id).alias("kept")))
 
 
-def _across_pieces(rows: DataFrame, least: float) -> DataFrame:
-    """Links between documents that share a bucket but lie in different pieces.
+def _across_pieces(rows: DataFrame, whole: DataFrame, least: float) -> DataFrame:
+    """Links between pieces whose documents share a bucket and have a similarity of ``least`` or more.
 
     Each task compares two blocks of whole texts at once, and passes on a spanning forest of the links.
     """
@@ -244,27 +245,33 @@ def _across_pieces(rows: DataFrame, least: float) -> DataFrame:
         a = b = np.zeros(0, np.int64)
         if left.num_rows and right.num_rows:
             sides = [shingles([t or "" for t in x.column("text").to_pylist()]) for x in (left, right)]
-            (i, p), (j, q) = ((np.asarray(t.column("id")), np.asarray(t.column("piece"))) for t in (left, right))
-            x, y = np.nonzero(_similar(*sides, len(i), len(j), least, p[:, None] != q[None, :]))
-            names, at = np.unique(np.concatenate([i[x], j[y]]), return_inverse=True)
+            p, q = (np.asarray(x.column("piece")) for x in (left, right))
+            x, y = np.nonzero(_similar(*sides, p, q, least))
+            names, at = np.unique(np.concatenate([p[x], q[y]]), return_inverse=True)
             a, b = names, names[local_roots(len(names), at[:len(x)], at[len(x):])]
         return pa.table({"a": a, "b": b})
 
     left, right, keys = in_blocks(rows, rows.toDF(*rows.columns), ["band", "value"], BLOCK_TEXTS)
+    left, right = left.join(whole, "id"), right.join(whole.toDF(*whole.columns), "id")
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "a long, b long").where("a != b")
 
 
 Shingles = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _similar(left: Shingles, right: Shingles, rows: int, columns: int, least: float, wanted: np.ndarray) -> np.ndarray:
-    """Which wanted pairs of documents have a similarity of ``least`` or more.
+def _similar(left: Shingles, right: Shingles, pieces: np.ndarray, others: np.ndarray, least: float) -> np.ndarray:
+    """Which pairs of documents of different pieces have a similarity of ``least`` or more.
 
     The sum of ``sqrt(a_i b_i)`` over normed weights is a product of two matrices and never below the
     similarity. For texts without repeated runs it gives the similarity itself; only other pairs above
-    ``least`` are worked out one by one.
+    ``least`` are worked out one by one. Runs that only one piece holds are in no such pair and left out.
     """
-    common = np.intersect1d(left[1], right[1])
+    rows, columns, wanted = len(pieces), len(others), pieces[:, None] != others[None, :]
+    holder = np.concatenate([pieces[left[0]], others[right[0]]])
+    common, at = np.unique(np.concatenate([left[1], right[1]]), return_inverse=True)
+    first = np.zeros(len(common), np.int64)
+    first[at] = holder
+    common = common[np.bincount(at, holder != first[at], len(common)) > 0]
     near = np.zeros((rows, columns))
     sides = []
     for (doc, element, weight), n in ((left, rows), (right, columns)):
