@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from empcast import schemas
 from empcast.functions import json as J
 from empcast.functions import naming as NM
+from empcast.session import path_exists
 
 CATALOG_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()),
@@ -80,12 +81,14 @@ def read_catalog(spark: SparkSession, registry_dir: str) -> DataFrame:
 
 
 def load_models(spark: SparkSession, registry_dir: str) -> dict[int, PipelineModel]:
-    """Load every current, readable model once: ``{model_id: pipeline}``."""
+    """Load every current, readable model once: ``{model_id: pipeline}``.
+
+    A model whose folder is gone counts as not found. Any other failure to load is raised, so a storage
+    fault never passes for a missing model.
+    """
     cur = current_saves(read_catalog(spark, registry_dir)).where(J.is_object("metadata") & F.col("model_id").isNotNull())
     models = {}
     for r in cur.select("model_id", "path").collect():
-        try:
+        if path_exists(spark, r["path"]):
             models[int(r["model_id"])] = PipelineModel.load(r["path"])
-        except Exception:  # an unreadable save counts as not found
-            continue
     return models

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -64,6 +66,22 @@ def test_weights_sum_to_rows_with_two_labels(spark, trained):
         assert r["w"] == pytest.approx(r["n"])
 
 
+def test_only_missing_models_count_as_not_found(spark, scratch):
+    def record(model_id, path):
+        row = (f"{schemas.MODEL_PREFIX}{model_id}", model_id, dt.datetime(2026, 5, 4), "{}", path)
+        spark.createDataFrame([row], RG.CATALOG_SCHEMA).write.parquet(f"{RG.catalog_dir(scratch)}/{model_id}")
+
+    record(1, f"{scratch}/gone")
+    assert RG.load_models(spark, scratch) == {}
+    # Deliberately damaged for the test: the model's metadata is not JSON.
+    damaged = Path(scratch) / "damaged" / "metadata"
+    damaged.mkdir(parents=True)
+    (damaged / "part-00000").write_text("cut sh")
+    record(2, str(damaged.parent))
+    with pytest.raises(Exception):
+        RG.load_models(spark, scratch)
+
+
 def test_unseen_and_null_categories_still_score(spark, trained):
     _, registry, _ = trained
     models = RG.load_models(spark, registry)
