@@ -117,6 +117,7 @@ def signatures(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, "text", 3_000_000):
             for at in range(0, batch.num_rows, 4096):
                 yield _signed(batch.slice(at, 4096))
+        _hashes.clear()
 
     return docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).mapInArrow(
         run, "id long, content long, bands array<long>, signature binary")
@@ -187,6 +188,7 @@ def verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
                 sides.append([(element[s:e], weight[s:e]) for s, e in zip(cut, cut[1:])])
             near = pa.array([similarity(x, y) >= least for x, y in zip(*sides)], pa.bool_())
             yield batch.select(["a", "b"]).filter(near)
+        _hashes.clear()
 
     whole = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     for side in ("a", "b"):

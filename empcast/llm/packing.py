@@ -107,12 +107,12 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
     null; no documents give no rows. Other columns are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, first = encoder(vocabulary).encode, TaskContext.get().partitionId() << 36
+        words, first = encoder(vocabulary), TaskContext.get().partitionId() << 36
         ids: list[np.ndarray] = []
         names: list[int | None] = []
         held = 0
         for batch in slices(batches, "text"):
-            for name, x in zip(batch.column("doc_id").to_pylist(), encode(texts(batch, "text"))):
+            for name, x in zip(batch.column("doc_id").to_pylist(), words.encode(texts(batch, "text"))):
                 ids.append(np.append(x, np.uint32(end_id)))
                 names.append(name)
                 held += len(ids[-1])
@@ -120,6 +120,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
                     yield _pack(ids, names, capacity, first)
                     first += -(-held // capacity)
                     ids, names, held = [], [], 0
+        words.clear()
         if ids:
             yield _pack(ids, names, capacity, first)
 

@@ -28,6 +28,7 @@ def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
         found: Counter[int] = Counter()
         for batch in slices(batches, "text"):
             found.update(encoder(vocabulary).lengths(texts(batch, "text")).tolist())
+        encoder(vocabulary).clear()
         yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())],
                                          ["n_tokens", "n_docs"])
 

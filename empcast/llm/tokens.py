@@ -46,9 +46,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all words; a task does so at its end, as its process lives on for other work."""
         self.index: dict[str, int] = {}
         self.parts: dict[str, bytes] = {}
         self.ids = np.zeros(0, np.uint32)
@@ -77,7 +78,7 @@ class WordEncoder:
         """Word indices of all texts in a row, and how many words each text has."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.index) > MAX_WORDS:
-            self._clear()
+            self.clear()
         new = set().union(*words) - self.index.keys()
         if new:
             self._learn(new)
