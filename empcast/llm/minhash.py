@@ -206,7 +206,7 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Equal contents are compared once. Each bucket has a pivot drawn at random, so a document meets other
     members of its group in other bands, and is first verified with the pivots closest to it. Buckets
     which that leaves in one piece, as it does with groups of copies, are done; in the others, documents
-    of different pieces are compared in blocks.
+    of different pieces are compared too: in blocks, or pair by pair where a bucket holds just two.
     """
     signed = checkpointed(signatures(docs))
     content = signed.groupBy("content").agg(F.min("id").alias("first"), F.any_value("bands").alias("bands"),
@@ -218,16 +218,25 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         F.min_by("id", F.xxhash64("id", "band")).alias("pivot"), F.count(F.lit(1)).alias("n"))
     buckets = checkpointed(entries.join(buckets.where("n > 1"), ["band", "value"]))
     pairs = buckets.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = checkpointed(verified(closest(pairs, distinct), docs, least))
+    first = checkpointed(closest(pairs, distinct))
+    links = checkpointed(verified(first, docs, least))
 
     pieces = connected_components(links)
-    placed = buckets.where("n > 2").join(pieces, "id", "left").withColumn("piece", F.coalesce("component", "id"))
-    open_buckets = (placed.groupBy("band", "value").agg(F.min("piece").alias("least"), F.max("piece").alias("most"))
-                    .where("least < most").select("band", "value"))
-    rest = checkpointed(placed.join(open_buckets, ["band", "value"])
+    placed = buckets.join(pieces, "id", "left").withColumn("piece", F.coalesce("component", "id"))
+    member = F.struct("id", "piece")
+    open_buckets = checkpointed(
+        placed.groupBy("band", "value", "n").agg(F.min("piece").alias("least"), F.max("piece").alias("most"),
+                                                 F.min(member).alias("a"), F.max(member).alias("b"))
+        .where("least < most"))
+    rest = checkpointed(placed.drop("n").join(open_buckets.where("n > 2").select("band", "value"), ["band", "value"])
                         .select("band", "value", "id", "piece"))
     whole = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    merged = connected_components(_across_pieces(rest, whole, least)).toDF("piece", "whole_class")
+    known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    twos = checkpointed(open_buckets.where("n = 2").select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "least", "most")
+                        .distinct().join(known, ["a", "b"], "left_anti"))
+    late = verified(twos.select("a", "b"), docs, least).join(twos, ["a", "b"]).select(
+        F.col("least").alias("a"), F.col("most").alias("b"))
+    merged = connected_components(_across_pieces(rest, whole, least).unionByName(late)).toDF("piece", "whole_class")
 
     found = (signed.select("id", "content").join(content.select("content", "first"), "content")
              .join(pieces.toDF("first", "component"), "first", "left")

@@ -134,6 +134,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_hubs_find_copies_that_resemble_nothing_else(spark):
+    rows = []
+    for hub in (1399, 1616, 1697, 1816):
+        rng = random.Random(hub)
+        base = [f"w{rng.randrange(10 ** 6)}" for _ in range(300)]
+        rows.append((hub * 10, " ".join(base)))
+        for copy in range(5):
+            own = list(base)
+            for k in range(6):
+                own[copy * 8 + 3 + k * 50] = f"new{copy}"
+            rows.append((hub * 10 + copy + 1, " ".join(own)))
+    found = minhash.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id == r.doc_id // 10 * 10 for r in found)
+
+
 def test_similarity_of_weighted_sets():
     import numpy as np
     a = {1: 2, 2: 1, 3: 4}
