@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from empcast.llm.frames import checkpointed, slices, texts
 from empcast.session import read_table
@@ -34,6 +34,8 @@ menu breadcrumb breadcrumbs sidebar aside footer header masthead cookie cookies
 newsletter subscribe subscription signup login search share sharing social related recommended comment comments
 respond replies disqus pagination pager toolbar widget complementary contentinfo""".split())
 MAIN = {"article", "main"}
+# Elements whose names tell what stands in or beside them, as "has-sidebar" does, not what they are.
+NOT_NAMED = MAIN | {"html", "body"}
 # Elements that start a new block of text. The others continue the line they stand in.
 BLOCKS = ASIDE | MAIN | set("""html body section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr
 td th blockquote pre figure figcaption address details summary fieldset hr br center""".split())
@@ -53,17 +55,25 @@ _NAME_WORD = re.compile(r"[a-z]+")
 
 
 class Element:
-    """An open block element: its path as a number, and whether it is aside or main text."""
+    """An open block element: its path as a number, and whether it is aside or main text.
 
-    __slots__ = ("tag", "path", "aside", "main")
+    An article or main element is not aside by the names of elements around it. Articles within such
+    names are ``doubted``: they may be comments or teasers, or the page's article in an oddly named wrapper.
+    """
+
+    __slots__ = ("tag", "path", "hidden", "named", "aside", "main", "article", "doubted")
 
     def __init__(self, tag: str, names: str, parent: Element | None):
         self.tag = tag
         self.path = xxhash.xxh64_intdigest(f"{tag} {names}", parent.path if parent else 0)
         self.main = tag in MAIN or bool(parent and parent.main)
         inside_main = self.main and tag == "header"  # an article's own header holds its title
-        self.aside = bool(parent and parent.aside or tag in ASIDE and not inside_main
-                          or ASIDE_NAMES.intersection(_NAME_WORD.findall(names)))
+        self.hidden = bool(parent and parent.hidden or tag in ASIDE and not inside_main)
+        self.named = bool(tag not in MAIN and parent and parent.named
+                          or tag not in NOT_NAMED and ASIDE_NAMES.intersection(_NAME_WORD.findall(names)))
+        self.aside = self.hidden or self.named
+        self.article = tag == "article" or bool(parent and parent.article)
+        self.doubted = bool(tag != "main" and parent and (parent.doubted or tag == "article" and parent.named))
 
 
 def blocks(page: str) -> Iterator[tuple[Element, str, int]]:
@@ -121,6 +131,29 @@ def _token(element: Element, text: str) -> int:
     return (xxhash.xxh64_intdigest(text, element.path) if text else element.path) - 2 ** 63
 
 
+#: What a page counts for where no other page of its site has the same content. Copies share it.
+WHOLE_PAGE = 2 ** 32
+#: Copies of pages whose shares are sent to every task; with more, pages and shares meet in a shuffle.
+BROADCAST_COPIES = 1_000_000
+
+
+@F.arrow_udf(LongType())
+def content_key(page: pa.Array) -> pa.Array:
+    """A number for the main text that each page has without a template."""
+    return pa.array([xxhash.xxh64_intdigest(main_text(p or "", set())) - 2 ** 63 for p in page.to_pylist()], pa.int64())
+
+
+def _with_shares(named: DataFrame) -> DataFrame:
+    """Pages ``(site, key, html)`` with the ``share`` that each has in its content's one count."""
+    contents = checkpointed(named.select("site", "key", content_key("html").alias("content")))
+    copies = contents.groupBy("site", "content").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = checkpointed(contents.join(copies, ["site", "content"]).groupBy("key").agg(F.max("n").alias("n")))
+    if copies.count() <= BROADCAST_COPIES:
+        copies = F.broadcast(copies)
+    share = F.ceil(F.lit(WHOLE_PAGE) / F.coalesce("n", F.lit(1)))
+    return named.join(copies, "key", "left").select("site", "key", "html", share.alias("share"))
+
+
 def site_templates(pages: DataFrame, site: str, min_pages: int = 8) -> DataFrame:
     """``(site, template)``: the tokens of each site's template that hold no content.
 
@@ -128,13 +161,14 @@ def site_templates(pages: DataFrame, site: str, min_pages: int = 8) -> DataFrame
 
     A token's occurrence vector, its count on each page, is kept as a sum of page numbers times counts,
     so tokens of one class have equal sums and a site of any size is summed in parts. Classes on
-    fewer than ``min_pages`` pages are not valid.
+    fewer than ``min_pages`` pages are not valid. Pages with the same content, such as one article under
+    many URLs, count as one, or their article would pass for a template.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             sums: dict[tuple[str, int, bool], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-            for name, page_key, page in zip(batch.column("site").to_pylist(), batch.column("key").to_pylist(),
-                                            texts(batch, "html")):
+            for name, page_key, share, page in zip(*(batch.column(c).to_pylist() for c in ("site", "key", "share")),
+                                                   texts(batch, "html")):
                 counts: dict[tuple[int, bool], int] = defaultdict(int)
                 for element, text, links in blocks(page):
                     counts[_token(element, text), bool(text)] += 1
@@ -145,7 +179,7 @@ def site_templates(pages: DataFrame, site: str, min_pages: int = 8) -> DataFrame
                 for (token, is_text), n in counts.items():
                     entry = sums[name, token, is_text]
                     entry[0] += page_key * n
-                    entry[1] += 1
+                    entry[1] += share
             rows = [(*token, v % 2 ** 52, *rest) for token, (v, *rest) in sums.items()]
             kinds = [pa.string(), pa.int64(), pa.bool_(), *[pa.int64()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
@@ -153,12 +187,12 @@ def site_templates(pages: DataFrame, site: str, min_pages: int = 8) -> DataFrame
 
     named = pages.where(F.col(site).isNotNull()).select(
         F.col(site).alias("site"), F.shiftrightunsigned(F.xxhash64("page_id", "url"), 12).alias("key"), "html")
-    tokens = named.mapInArrow(run, "site string, token long, is_text boolean, vector long, pages long,"
+    tokens = _with_shares(named).mapInArrow(run, "site string, token long, is_text boolean, vector long, pages long,"
                               "chars long, links long")
     tokens = (tokens.groupBy("site", "token", "is_text")
               .agg((F.sum("vector") % F.lit(2 ** 52)).alias("vector"),
                    *(F.sum(c).alias(c) for c in ("pages", "chars", "links")))
-              .where(F.col("pages") >= min_pages))
+              .where(F.col("pages") >= min_pages * WHOLE_PAGE))
     menu = ~F.col("is_text") & (F.col("links") > MENU_LINKS * F.col("chars"))
     classes = tokens.groupBy("site", "vector", "pages").agg(
         F.count_if(~F.col("is_text")).alias("tags"),
@@ -172,13 +206,20 @@ def main_text(page: str, template: set[int]) -> str:
     """The texts in content slots of a page, joined by single spaces.
 
     Where a page has an article or main element, only texts within one count. Elsewhere a block that is
-    mostly links is a menu.
+    mostly links is a menu. Doubted articles count where there is no other article and they hold more
+    text than the rest.
     """
-    kept = [(e.main, text, links) for e, text, links in blocks(page)
+    kept = [(e, text, links) for e, text, links in blocks(page)
             if text and not e.aside and _token(e, "") not in template and _token(e, text) not in template]
-    if any(main for main, _, _ in kept):
-        return " ".join(text for main, text, _ in kept if main)
-    return " ".join(text for _, text, links in kept if links <= MENU_LINKS * len(text))
+    sure = [x for x in kept if not x[0].doubted]
+    if any(e.main for e, _, _ in sure):
+        found = " ".join(text for e, text, _ in sure if e.main)
+    else:
+        found = " ".join(text for _, text, links in sure if links <= MENU_LINKS * len(text))
+    if len(sure) < len(kept) and not any(e.article for e, _, _ in sure):
+        if sum(len(text) for e, text, _ in kept if e.doubted) > len(found):
+            return " ".join(text for e, text, _ in kept if e.main)
+    return found
 
 
 @F.arrow_udf(StringType())

@@ -213,3 +213,15 @@ def test_main_text_without_template_text(spark):
     assert found[3].text == "Title 3 Body & soul 3 end 3" and found[3].n_chars == 27
     assert (found[90].text, found[91].text, found[92].text) == ("", "", "A B")
     assert html_text.extract_text(table.limit(0)).count() == 0
+
+
+def test_articles_under_many_urls_or_odd_names_are_kept(spark):
+    article = "<article><h1>Title</h1><p>One long story</article>"
+    pages = [(i, f"https://copies.example/{i}", PAGE.format(body=article)) for i in range(12)]
+    pages += [(20, "https://a.example", "<body class='has-sidebar'><p>Plain text<div class=sidebar>x</div></body>"),
+              (21, "https://b.example", f"<div class='no-comments'>{article}<div class=share>Share</div></div>"),
+              (22, "https://c.example", f"{article}<div class=comments><article>{'A long comment ' * 9}</article></div>")]
+    pages += pages[:1] * 9
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(found) == len(pages)
+    assert {r.text for r in found} == {"Title One long story", "Plain text"}
