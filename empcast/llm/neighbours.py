@@ -90,6 +90,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 12,
         if queries.num_rows and near.num_rows:
             q, x = (unit_rows(t.column("vector").combine_chunks()) for t in (queries, near))
             query_ids, ids = np.asarray(queries.column("id")), np.asarray(near.column("id"))
+            order = np.argsort(ids, kind="stable")
+            x, ids = x[order], ids[order]
             for at in range(0, len(q), 256):
                 found.append(_best(q[at:at + 256], query_ids[at:at + 256], x, ids, k))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0)] * 3
@@ -106,11 +108,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 12,
 
 
 def _best(q: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
-    """Query, id and exact cosine of each query's ``k`` best rows; all ties are weighed exactly."""
+    """Query, id and exact cosine of each query's ``k`` best ids; all ties are weighed exactly.
+
+    Rows are in the order of their ids. Rows that repeat an id take one place, that of the nearest.
+    """
     near = q @ x.T
     near[query_ids[:, None] == ids[None, :]] = -np.inf
-    if near.shape[1] > k:
-        least = -np.partition(-near, k - 1, axis=1)[:, k - 1:k]
+    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    if len(first) > k:
+        best = near if len(first) == len(ids) else np.maximum.reduceat(near, first, axis=1)
+        least = -np.partition(-best, k - 1, axis=1)[:, k - 1:k]
     else:
         least = np.full((len(q), 1), -2.0)
     i, j = np.nonzero(near >= np.maximum(least - 1e-12, -2.0))

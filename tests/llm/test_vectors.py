@@ -65,6 +65,13 @@ def test_neighbours_reach_the_recall(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_take_one_place(spark):
+    table = [(0, [1.0, 0.0])] + [(i, [1.0, i / 100]) for i in range(1, 8) for _ in range(6)]
+    docs = spark.createDataFrame(table, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(docs, F.col("vec_id") == 0, k=5, tables=1, probes=4).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
