@@ -44,8 +44,10 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        # Words that hold a token added to the vocabulary, such as "<|endoftext|>", have its id.
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
         self.clear()
 
     def clear(self) -> None:
@@ -63,7 +65,7 @@ class WordEncoder:
         return found
 
     def _word(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word):
+        if _PLAIN.fullmatch(word) and not self.added.search(word):
             return b"".join(map(self._part, _LATIN.findall(word.lower())))
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 

@@ -13,6 +13,7 @@ import pytest
 from empcast.llm import chat, html_text, licenses, minhash, mixing, packing, token_counts, toxicity
 from empcast.llm.tokens import WordEncoder, vocabulary_path
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 ODD_TEXTS = [None, "", " ", "a", "don't 's it'S <|endoftext|>", "é x", "日本語 テキスト　あ", "12½ ²3 a_b\tc\r\nd",
              "µª º×÷ ¿q¡", "İstanbul ǅ ﬁ ß ẞ", "x\x1cy \x85", "word " * 9000]
@@ -26,8 +27,12 @@ def frame(spark, texts, lang="en", source="src0"):
 
 def test_word_ids_equal_those_of_the_tokenizer():
     encoder = WordEncoder(vocabulary_path())
-    texts = [t or "" for t in ODD_TEXTS]
-    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    # Made up for the test: texts that quote the vocabulary's added tokens.
+    quotes = ["<|endoftext|>", "a<|startoftext|>b <|ENDOFTEXT|> <<|endoftext|>>\n<|endoftext|><|endoftext|>", "é<|endoftext|>'s"]
+    texts = [t or "" for t in ODD_TEXTS] + quotes
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert expected[len(ODD_TEXTS)] == [49407]
     assert [x.tolist() for x in encoder.encode(texts)] == expected
     assert encoder.lengths(texts).tolist() == [len(x) for x in expected]
 
@@ -35,13 +40,13 @@ def test_word_ids_equal_those_of_the_tokenizer():
 def test_packing_covers_every_token_once(spark):
     docs = frame(spark, [*ODD_TEXTS, *("some words " * n for n in range(1, 60))]).repartition(2)
     pieces = packing.pack_documents(docs, vocabulary_path(), capacity=64, window=8).collect()
-    encoder = WordEncoder(vocabulary_path())
+    tokenizer = Tokenizer.from_file(vocabulary_path())
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     by_doc = {k: sorted(v, key=lambda r: r.start) for k, v in
               itertools.groupby(sorted(pieces, key=lambda r: r.doc_id), key=lambda r: r.doc_id)}
     assert by_doc.keys() == texts.keys()
     for doc, own in by_doc.items():
-        ids = encoder.tokenizer.encode(texts[doc], add_special_tokens=False).ids + [2]
+        ids = tokenizer.encode(texts[doc], add_special_tokens=False).ids + [2]
         assert sum(r.length for r in own) == len(ids) == own[0].doc_tokens
         for r in own:
             raw = b"".join(i.to_bytes(4, "little") for i in ids[r.start:r.start + r.length])
