@@ -112,7 +112,8 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/{COMMIT_MARKER}") or path_exists(spark, f"{path}/_SUCCESS")
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+               **options) -> DataFrame:
     """Write ``df`` to ``path`` unless an earlier run already committed it, then read it back.
 
     Spark's commit protocol publishes files only when the whole job succeeds, and a marker is
@@ -121,6 +122,6 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options) -> Dat
     """
     spark = df.sparkSession
     if not is_committed(spark, path):
-        df.write.mode("append").format(fmt).options(**options).save(path)
+        df.write.mode("append").format(fmt).options(**options).save(path, partitionBy=partition_by)
         _touch(spark, f"{path}/{COMMIT_MARKER}")
     return spark.read.format(fmt).options(**options).load(path)

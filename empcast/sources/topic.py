@@ -7,13 +7,16 @@ which batch jobs read with ``spark.read`` and streaming jobs with ``spark.readSt
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from empcast import schemas
 from empcast.functions import json as J
 from empcast.functions import typing as TY
-from empcast.session import write_once
+from empcast.session import is_committed, write_once
 
 MESSAGE_KEYS = ["partition", "offset"]
 
@@ -182,17 +185,29 @@ def publish(messages: DataFrame, topic_dir: str | None = None, kafka_servers: st
     messages.write.mode("overwrite").parquet(topic_dir)
 
 
-def write_in_offset_order(messages: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> str:
+def write_in_offset_order(messages: DataFrame, folder: str, rows_per_file: int = 250_000) -> str:
     """Write a captured topic as files that follow one another in offset order, and return their folder.
 
     Offset ranges of about ``rows_per_file`` messages are written in turn, one file each, so a stream that
-    takes files by age sees every partition's messages in order.
+    takes files by age sees every partition's messages in order. The messages are first parted by range in
+    one pass, so the capture is read once however many files follow, and a restart keeps the ranges.
     """
-    files = max(2, -(-messages.count() // rows_per_file))
-    cuts = messages.approxQuantile("offset", [i / files for i in range(1, files)], 0.01)
-    bounds = [None, *sorted({int(c) for c in cuts}), None]
-    for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        part = messages if low is None else messages.where(F.col("offset") >= low)
-        part = part if high is None else part.where(F.col("offset") < high)
+    parted = f"{folder}-parted"
+    if not is_committed(messages.sparkSession, parted):
+        total = messages.count()
+        if not total:
+            write_once(messages.coalesce(1), f"{folder}/range-000000")
+            return folder
+        files = max(2, -(-total // rows_per_file))
+        cuts = messages.approxQuantile("offset", [i / files for i in range(1, files)], 0.25 / files)
+        bounds = [-math.inf, *sorted(set(cuts)), math.inf]
+        numbered = Bucketizer(splits=bounds, inputCol="_offset", outputCol="_range").transform(
+            messages.withColumn("_offset", F.col("offset").cast("double")))
+        numbered = numbered.withColumn("_range", F.col("_range").cast("int")).drop("_offset")
+        write_once(numbered.repartition("_range"), parted, partition_by=["_range"])
+    schema = messages.withColumn("_range", F.lit(0)).schema
+    ranges = messages.sparkSession.read.schema(schema).parquet(parted)
+    for number in sorted(r[0] for r in ranges.select("_range").distinct().collect()):
+        part = ranges.where(F.col("_range") == number).drop("_range")
         write_once(part.coalesce(1), f"{folder}/range-{number:06d}")
     return folder

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -58,6 +59,20 @@ def test_streams_read_folders_in_any_file_order(spark, scratch, max_files):
     assert sorted(found.collect()) == sorted(expected.select(*found.columns).collect())
 
 
+def test_topic_streams_arrive_in_bounded_parts(spark, scratch):
+    messages(spark, range(900, 0, -1)).write.parquet(f"{scratch}/survey_messages.parquet")
+    found = SJ.stream_count_or_time_batches(spark, scratch, out_dir=f"{scratch}/out")
+    assert found.count() == 900
+    assert len([f for f in os.listdir(f"{scratch}/out/checkpoint/commits") if f.isdigit()]) > 1
+    folder = TP.write_in_offset_order(messages(spark, range(900)), f"{scratch}/ordered", rows_per_file=100)
+    parts = [spark.read.parquet(f"{folder}/{f}").agg(F.min("offset"), F.max("offset"), F.count("offset")).first()
+             for f in sorted(os.listdir(folder))]
+    assert sum(n for _, _, n in parts) == 900 and max(n for _, _, n in parts) <= 150
+    assert all(a[1] < b[0] for a, b in zip(parts, parts[1:]))
+    empty = TP.write_in_offset_order(messages(spark, range(1)).limit(0), f"{scratch}/empty")
+    assert spark.read.schema(schemas.TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(empty).count() == 0
+
+
 def test_published_messages_rise_by_row(spark, scratch):
     fields = [F.lit("x").alias(f) for f in schemas.FIELDS]
     spark.range(5000).select((5000 - F.col("id")).alias("row_num"), *fields).write.parquet(f"{scratch}/survey_source.parquet")
