@@ -8,8 +8,8 @@ tells whether a longer phrase explains the prefix.
 
 Prefixes grow by one word a pass. A phrase can only be frequent if the same words without the first and
 without the last are, so each pass follows just those. Their hashes travel in a bitmap of fixed size;
-a collision costs a little counting and never changes a result. Stripes of common words are dealt into
-sections by their next word, so neither a task nor a merge holds a whole vocabulary.
+a collision costs a little counting and never changes a result. Stripes of very common prefixes are dealt
+into sections by their next word, so neither a task nor a merge holds a whole vocabulary.
 """
 
 from __future__ import annotations
@@ -34,8 +34,9 @@ UNKNOWN_LANG = "und"
 FILTER_POWER = 26
 #: Distinct words and phrases that one task counts before it passes its stripes on.
 MAX_HELD = 1_000_000
-#: Sections of the stripe of single words, and of every longer prefix.
-WORD_SECTIONS, SECTIONS = 4096, 64
+#: Sections of the stripe of single words, and of prefixes that occur at least ``COMMON`` times. Other
+#: stripes cannot have more than ``COMMON`` entries.
+WORD_SECTIONS, SECTIONS, COMMON = 1024, 256, 1_000_000
 
 STRIPES = "lang string, prefix string, section int, next array<string>, counts array<long>"
 MERGED = "lang string, prefix string, total long, next array<string>, counts array<long>, slots array<long>"
@@ -56,11 +57,20 @@ def _hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word)
 
 
+def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each phrase hash has its bit in ``bitmap``."""
+    slots = _slots(hashes)
+    return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 class _Counter:
-    """Counts of phrases of ``length`` words and the word after them, over the texts of one task."""
+    """Counts of phrases of ``length`` words and the word after them, over the texts of one task.
 
-    def __init__(self, length: int, known: np.ndarray | None):
-        self.length, self.known = length, known
+    ``known`` and ``common`` are bitmaps of the phrases of that length that are frequent and very common.
+    """
+
+    def __init__(self, length: int, known: np.ndarray, common: np.ndarray):
+        self.length, self.known, self.common = length, known, common
         self.columns = ["lang", *(f"w{i}" for i in range(length)), "next"]
         self.clear()
 
@@ -95,9 +105,7 @@ class _Counter:
             hashes = self.hashes[lang]
             for i in range(k):
                 hashes = hashes[:n - k + 1] * _STEP + self.hashes[words[i:n - k + 1 + i]]
-            slots = _slots(hashes)
-            frequent = (self.known[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            frequent &= piece[:n - k + 1] == piece[k - 1:]
+            frequent = _holds(self.known, hashes) & (piece[:n - k + 1] == piece[k - 1:])
             at = np.flatnonzero(frequent)
             after = np.minimum(at + k, n - 1)
             goes_on = (at + k < n) & (piece[at] == piece[after]) & np.append(frequent, False)[at + 1]
@@ -124,12 +132,19 @@ class _Counter:
     def full(self) -> bool:
         return self.merged > MAX_HELD or len(self.index) > MAX_HELD
 
-    def stripes(self, sections: int) -> Iterator[pa.RecordBatch]:
+    def _sections(self, prefix: list[np.ndarray], following: np.ndarray) -> np.ndarray:
+        if not self.length:
+            return (self.hashes[following] % np.uint64(WORD_SECTIONS)).astype(np.int64)
+        hashes = functools.reduce(lambda a, b: a * _STEP + b, (self.hashes[w] for w in prefix))
+        section = (self.hashes[following] % np.uint64(SECTIONS)).astype(np.int64)
+        return np.where(_holds(self.common, hashes) & (following >= 0), section, 0)
+
+    def stripes(self) -> Iterator[pa.RecordBatch]:
         """One row for each prefix and section, with its next words and their counts; starts anew."""
         if self.parts:
             rows = self._sum(pa.concat_tables(self.parts))
             *prefix, following, counts = (c.to_numpy() for c in rows.columns)
-            section = np.where(following < 0, 0, self.hashes[following] % np.uint64(sections)).astype(np.int64)
+            section = self._sections(prefix, following)
             order = np.lexsort([section, *prefix])
             keys = np.stack([*prefix, section])[:, order]
             first = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
@@ -149,17 +164,16 @@ class _Counter:
         self.clear()
 
 
-def _count(length: int, known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count(length: int, bitmaps: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Stripes of all prefixes of ``length`` words, summed over the texts that a task reads."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sections = SECTIONS if length else WORD_SECTIONS
-        counter = _Counter(length, np.frombuffer(known.value, np.uint8) if known else None)
+        counter = _Counter(length, *(np.frombuffer(bits.value, np.uint8) for bits in bitmaps))
         for batch in slices(batches, "text"):
             counter.add(batch.column("text").cast(pa.binary()).to_pylist(),
                         batch.column("lang").cast(pa.binary()).to_pylist())
             if counter.full:
-                yield from counter.stripes(sections)
-        yield from counter.stripes(sections)
+                yield from counter.stripes()
+        yield from counter.stripes()
     return run
 
 
@@ -223,9 +237,10 @@ def _merge(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def _bitmap(spark: SparkSession, stripes: DataFrame):
-    """The frequent phrases of a pass as a broadcast bitmap of fixed size."""
-    parts = (stripes.select(F.explode("slots").alias("slot"))
+def _bitmap(spark: SparkSession, stripes: DataFrame, least: int):
+    """The phrases of a pass that occur at least ``least`` times, as a broadcast bitmap of fixed size."""
+    parts = (stripes.select(F.explode(F.arrays_zip("slots", "counts")).alias("phrase"))
+             .where(F.col("phrase.counts") >= least).select(F.col("phrase.slots").alias("slot"))
              .groupBy(F.shiftright("slot", 15).alias("part"))
              .agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(32767)).alias("bits")))
     bits = bytearray(2 ** FILTER_POWER // 8)
@@ -243,13 +258,14 @@ def count_stripes(docs: DataFrame, max_words: int = 5, min_count: int = 100) ->
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    keys, known, passes = ["lang", "prefix", "section"], None, []
+    keys, passes = ["lang", "prefix", "section"], []
+    bitmaps = [spark.sparkContext.broadcast(b"")] * 2
     for length in range(max_words):
-        stripes = rows.mapInArrow(_count(length, known), STRIPES)
+        stripes = rows.mapInArrow(_count(length, bitmaps), STRIPES)
         stripes = stripes.repartition(*keys).sortWithinPartitions(*keys)
         passes.append(checkpointed(stripes.mapInArrow(_merge(min_count), MERGED)))
         if length < max_words - 1:
-            known = _bitmap(spark, passes[-1])
+            bitmaps = [_bitmap(spark, passes[-1], least) for least in (min_count, max(min_count, COMMON))]
     return functools.reduce(DataFrame.union, passes).drop("slots")
 
 

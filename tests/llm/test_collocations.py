@@ -49,6 +49,7 @@ def plain(rows, top, min_count, percent):
 @pytest.mark.parametrize("min_count,top,percent,held", [(3, 50, 100, 10 ** 6), (12, 2000, 100, 40), (5, 2000, 60, 300)])
 def test_equals_a_plain_count(spark, monkeypatch, min_count, top, percent, held):
     monkeypatch.setattr(collocations, "MAX_HELD", held)
+    monkeypatch.setattr(collocations, "COMMON", held // 10)
     rnd = random.Random(3)
     rows = [(rnd.choice(["en", "de", None, ""]), "".join(rnd.choice(WORDS) + rnd.choice(ENDS) for _ in range(rnd.randint(0, 60))))
             for _ in range(150)]
