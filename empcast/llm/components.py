@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _state(edges: DataFrame) -> tuple[int, int]:
     """Count and checksum; equal after a round that changed nothing."""
-    row = edges.agg(F.count(F.lit(1)), F.sum(F.shiftrightunsigned(F.xxhash64("a", "b"), 24))).first()
+    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
     return row[0], row[1]
 
 

@@ -154,6 +154,11 @@ def _with_shares(named: DataFrame) -> DataFrame:
     return named.join(copies, "key", "left").select("site", "key", "html", share.alias("share"))
 
 
+def merged_vectors(vector: str) -> Column:
+    """Sum of 52-bit numbers modulo 2 ** 52; decimals hold it however many batches a site has."""
+    return (F.sum(F.col(vector).cast("decimal(16, 0)")) % F.lit(2 ** 52).cast("decimal(16, 0)")).cast("long")
+
+
 def site_templates(pages: DataFrame, site: str, min_pages: int = 8) -> DataFrame:
     """``(site, template)``: the tokens of each site's template that hold no content.
 
@@ -190,7 +195,7 @@ def site_templates(pages: DataFrame, site: str, min_pages: int = 8) -> DataFrame
     tokens = _with_shares(named).mapInArrow(run, "site string, token long, is_text boolean, vector long, pages long,"
                               "chars long, links long")
     tokens = (tokens.groupBy("site", "token", "is_text")
-              .agg((F.sum("vector") % F.lit(2 ** 52)).alias("vector"),
+              .agg(merged_vectors("vector").alias("vector"),
                    *(F.sum(c).alias(c) for c in ("pages", "chars", "links")))
               .where(F.col("pages") >= min_pages * WHOLE_PAGE))
     menu = ~F.col("is_text") & (F.col("links") > MENU_LINKS * F.col("chars"))

@@ -32,6 +32,8 @@ REGISTERS = BANDS * ROWS
 LEAST_AGREEMENT = 0.62
 #: Partners that a document is verified with first. All others follow unless links already join them.
 FIRST_PARTNERS = 2
+#: Dropped ids that are sent to all documents at once, about 100 MB in memory.
+MAX_SENT_IDS = 2_000_000
 #: Texts of one side that a task compares at a time.
 BLOCK_TEXTS = 1_000
 
@@ -311,10 +313,25 @@ def _similar(left: Shingles, right: Shingles, pieces: np.ndarray, others: np.nda
 
 
 def drop_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class of near-duplicates, and all columns."""
+    """``docs`` with one document of each class of near-duplicates, and all columns.
+
+    A row repeated with its id stays once. Texts are shuffled only if more than ``MAX_SENT_IDS`` ids are dropped.
+    """
     dropped = unused(docs, "dropped")
-    found = checkpointed(duplicate_classes(docs, least).where(~F.col("kept")).select(F.col("doc_id").alias(dropped)))
-    return docs.join(found.distinct(), docs["doc_id"] == F.col(dropped), "left_anti")
+    classes = duplicate_classes(docs, least).where(~F.col("kept")).select(F.col("doc_id").alias(dropped)).distinct()
+    kept = _ids_joined(docs, checkpointed(classes), dropped, "left_anti")
+    repeated = checkpointed(docs.groupBy(F.col("doc_id").alias(dropped)).count().where(f"count > 1 and {dropped} is not null")
+                            .select(dropped))
+    if repeated.isEmpty():
+        return kept
+    once = _ids_joined(kept, repeated, dropped, "left_semi").dropDuplicates(["doc_id"])
+    return _ids_joined(kept, repeated, dropped, "left_anti").unionByName(once)
+
+
+def _ids_joined(docs: DataFrame, ids: DataFrame, name: str, how: str) -> DataFrame:
+    """Join documents with a written table of ids, which is sent to the documents where it is small enough."""
+    small = ids.count() <= MAX_SENT_IDS
+    return docs.join(F.broadcast(ids) if small else ids, docs["doc_id"] == F.col(name), how)
 
 
 def corpus_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
