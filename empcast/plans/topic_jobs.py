@@ -4,6 +4,7 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from empcast import schemas
 from empcast.operators import batching as BT
+from empcast.operators import first_batches as FB
 from empcast.session import is_committed, job_dir, read_table, write_once
 from empcast.sources import batch_files as BF
 from empcast.sources import topic as TP
@@ -116,15 +118,34 @@ def count_or_time_batches(spark: SparkSession, tables_dir: str, batch_size: int
 def batch_limit(spark: SparkSession, tables_dir: str, limit: int = schemas.BATCH_LIMIT,
                 batch_size: int = schemas.BATCH_SIZE,
                 interval_seconds: float = schemas.BATCH_INTERVAL_SECONDS) -> DataFrame:
-    """Messages of each partition's first ``limit`` count-or-time batches; later chunks are not labelled."""
-    return _cot(spark, tables_dir, batch_size, interval_seconds, max_batch=limit).select(
-        "partition", "offset", "batch_id", "closes_batch")
+    """Messages of each partition's first ``limit`` count-or-time batches; reading stops where they end."""
+    out_dir = job_dir(spark, "batch_limit", tables_dir, limit, batch_size, interval_seconds)
+    found = FB.first_batches(read_table(spark, tables_dir, "survey_messages"), out_dir, limit, batch_size, interval_seconds)
+    return found.labelled.select("partition", "offset", "batch_id", "closes_batch")
 
 
 def open_tail_batches(spark: SparkSession, tables_dir: str, batch_size: int = schemas.BATCH_SIZE,
                       interval_seconds: float = schemas.BATCH_INTERVAL_SECONDS) -> DataFrame:
-    """Per partition, the unfinished last batch that a drained stream must flush."""
-    return BT.open_tails(_cot(spark, tables_dir, batch_size, interval_seconds))
+    """Per partition, the unfinished last batch; its records are written as a batch file of their own.
+
+    The files are ``tails/partition=<p>/output<batch>.csv`` in the job's folder, as the consumer flushes what it
+    holds once its input is drained.
+    """
+    out_dir = job_dir(spark, "open_tail_batches", tables_dir, batch_size, interval_seconds)
+    tails = write_once(BT.open_tails(_cot(spark, tables_dir, batch_size, interval_seconds)), f"{out_dir}/report")
+    flush_tails(read_table(spark, tables_dir, "survey_messages"), tails, f"{out_dir}/tails")
+    return tails
+
+
+def flush_tails(messages: DataFrame, tails: DataFrame, out_dir: str) -> None:
+    """Write the records between each tail's first and last offset as one numbered CSV file per partition."""
+    tail = F.broadcast(tails.withColumnRenamed("partition", "_partition"))  # one row per topic partition
+    inside = (F.col("partition") == F.col("_partition")) & F.col("offset").between(F.col("first_offset"), F.col("last_offset"))
+    held = messages.join(tail, inside).select("partition", "offset", "timestamp", "value", "batch_id")
+    batches = held.select("partition", "offset", "batch_id").distinct()
+    records = TP.conform_records(TP.dedupe_messages(held))
+    BF.write_batch_csvs(records.join(batches, ["partition", "offset"]), out_dir, batch_col="batch_id", order_col="offset",
+                        group_cols=["partition"])
 
 
 def batch_progress(spark: SparkSession, tables_dir: str, batch_size: int = schemas.BATCH_SIZE,
@@ -139,29 +160,35 @@ def ingest(spark: SparkSession, messages: DataFrame, out_dir: str, batch_size: i
            named_files: bool = True) -> DataFrame:
     """Decode, reject, batch and write: the consumer as one batch job over captured messages.
 
-    Writes ``<out_dir>/rejects`` (messages with a reason), one CSV per kept batch under
+    Reading a partition stops where its last kept batch closes. Writes ``<out_dir>/rejects`` (the messages up to
+    there that are no records, with a reason), one CSV per kept batch under
     ``<out_dir>/batches/partition=<p>/output<n>.csv`` (the unclosed last batch among the kept ones
     included), then commits the next offset per partition to ``<out_dir>/offsets``. Every write
     is idempotent, so a rerun after a stop neither loses nor repeats a record. Returns the kept
     records with their batch.
     """
-    distinct = TP.dedupe_messages(messages)
-    # Parse and classify every message once; rejects, batching and the kept records all read
-    # the written table, each only the columns it needs.
-    classified = write_once(TP.classify(distinct), f"{out_dir}/classified")
+    # Every message that is read is parsed and classified once; rejects, batching and the kept records
+    # all read the written tables, each only the columns it needs.
+    parts: list[DataFrame] = []
+
+    def records_of(part: DataFrame, number: int) -> DataFrame:
+        parts.append(write_once(TP.classify(TP.dedupe_messages(part)), f"{out_dir}/classified-{number}"))
+        return parts[-1].where(F.col("reason").isNull()).select("partition", "offset", "timestamp")
+
+    found = FB.first_batches(messages, out_dir, limit, batch_size, interval_seconds, records_of)
+    classified = functools.reduce(DataFrame.unionByName, parts)
     records = classified.where(F.col("reason").isNull())
-    labelled = BT.count_or_time_batches(records.select("partition", "offset", "timestamp"),
-                                        batch_size, interval_seconds, max_batch=limit)
-    kept = labelled.join(records.select("partition", "offset", *schemas.FIELDS), ["partition", "offset"]).select(
+    kept = found.labelled.join(records.select("partition", "offset", *schemas.FIELDS), ["partition", "offset"]).select(
         "partition", "offset", "batch_id", "closes_batch", *schemas.FIELDS)
     done = f"{out_dir}/offsets"
     written = write_once(kept, f"{out_dir}/records")
     if not TP.read_committed_offsets(spark, done):
-        write_once(classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value"),
+        read = FB.in_ranges({p: (0, end) for p, end in found.next_offsets.items()})
+        write_once(classified.where(F.col("reason").isNotNull() & read).select("partition", "offset", "reason", "value"),
                    f"{out_dir}/rejects")
         BF.write_batch_csvs(written, f"{out_dir}/batches", batch_col="batch_id", order_col="offset",
                             group_cols=["partition"], named_files=named_files)
-        TP.commit_offsets(spark, TP.partition_ends(written), done)
+        TP.commit_offsets(spark, found.next_offsets, done)
     return written
 
 
