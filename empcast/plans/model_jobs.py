@@ -17,6 +17,7 @@ from empcast import schemas
 from empcast.functions import naming as NM
 from empcast.functions import typing as TY
 from empcast.operators import features as FE
+from empcast.operators import forests as FO
 from empcast.operators import scoring as SC
 from empcast.operators import training as TR
 from empcast.session import is_committed, job_dir, path_exists, read_table, write_once
@@ -109,23 +110,30 @@ def score_batch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_path", "line_no", "model_id", "probability", "prediction", "employment_label")
 
 
-def score_table_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every scorable source row scored by every model through that model's own encoders."""
+def _scorable_predictions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[int]]:
+    """Predictions of every model for each scorable source row, from one scan, and the models' ids in order."""
     _, registry = trained_models(spark, tables_dir)
-    models = models_of(spark, registry)
+    forests = FO.load_forests(spark, registry)
     source = read_table(spark, tables_dir, "survey_source").select("row_num", *TY.typed_fields())
-    scorable = source.where(FE.numeric_mask())
-    if not models:
-        return SC.score(scorable.withColumn("model_id", F.lit(None).cast("int")), {}, ["row_num"]).select(
-            "row_num", "model_id", "prediction", "employment_label")
-    parts = []
-    for mid in sorted(models):
-        sub = scorable.withColumn("model_id", F.lit(mid))
-        parts.append(SC.score(sub, {mid: models[mid]}, ["row_num"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("row_num", "model_id", "prediction", "employment_label")
+    return FO.predict_all(source.where(FE.numeric_mask()), forests, "row_num"), sorted(forests)
+
+
+def score_table_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scorable source row scored by every model through that model's own encoders."""
+    predicted, model_ids = _scorable_predictions(spark, tables_dir)
+    ids = F.array(*map(F.lit, model_ids)).cast("array<int>")
+    return (predicted.select("row_num", F.explode(F.arrays_zip(ids.alias("model_id"), F.col("predictions"))).alias("_p"))
+            .select("row_num", F.col("_p.model_id").alias("model_id"), F.col("_p.predictions").alias("prediction"),
+                    TY.employment_label(F.col("_p.predictions")).alias("employment_label")))
+
+
+def score_table_all_models_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scorable source row, how many models give each label, and how many agree on the most frequent one."""
+    predicted, _ = _scorable_predictions(spark, tables_dir)
+    counts = predicted.select("row_num", F.size("predictions").cast("int").alias("n_models"),
+                              FO.count_label("Employed").alias("employed_models"),
+                              FO.count_label("Unemployed").alias("unemployed_models"), FO.count_label("Other").alias("other_models"))
+    return counts.withColumn("agreeing_models", F.greatest("employed_models", "unemployed_models", "other_models"))
 
 
 def model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
