@@ -93,13 +93,17 @@ def load_forests(spark: SparkSession, registry_dir: str) -> dict[int, Forest]:
     if not saves:
         return {}
 
-    def stage(pattern: str, *columns: str) -> DataFrame:
+    def stage(pattern: str, *columns: str | Column) -> DataFrame:
         save = F.regexp_extract("_metadata.file_path", "/([0-9a-f]{32})/stages/", 1).alias("save")
         return spark.read.parquet(*(f"{path}/stages/{pattern}/data" for _, path in saves.values())).select(*columns, save)
 
-    labels = {r["save"]: r["labelsArray"] for r in stage("1_*", "labelsArray").collect()}
+    # One encoder per category column, in their order.
+    labels: dict[str, list] = {}
+    place = F.regexp_extract("_metadata.file_path", "/stages/([0-9]+)_", 1).cast("int").alias("place")
+    for r in stage("*_strIdx_*", "labelsArray", place).orderBy("place").collect():
+        labels.setdefault(r["save"], []).extend(r["labelsArray"])
     nodes: dict[str, list] = {}
-    for r in stage("3_*", "treeID", "nodeData").orderBy("save", "treeID", "nodeData.id").collect():
+    for r in stage("*_RandomForestClassifier_*", "treeID", "nodeData").orderBy("save", "treeID", "nodeData.id").collect():
         nodes.setdefault(r["save"], []).append(r["nodeData"])
     return {saves[save][0]: _forest(own, labels[save]) for save, own in sorted(nodes.items(), key=lambda x: saves[x[0]][0])}
 

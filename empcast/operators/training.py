@@ -66,32 +66,32 @@ AGE_STAGE = "SELECT *, CASE WHEN Age = '>35' THEN 1 ELSE 0 END AS Age_numeric FR
 LABEL_STAGE = "SELECT *, CAST(Employed AS DOUBLE) AS label FROM __THIS__"
 
 
-def encoder_labels(vocab_rows: list, limit: int) -> tuple[list[list[str]], bool]:
-    """Per indexed column, the labels in index order, folded so that arity stays within ``limit``.
+def encoder_labels(vocab_rows: list, limit: int) -> tuple[list[list[str]], list[str]]:
+    """Per indexed column all values in index order, and the columns with more categories than ``limit``.
 
-    The indexer keeps one extra index for values outside its labels. When a column has more
-    values than ``limit - 1``, only the first ``limit - 1`` are kept as labels, so every rarer value
-    shares the last index and the forest's bin limit is never exceeded.
+    The encoder keeps one extra index for values outside its labels, which counts as a category too.
     """
     by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in schemas.CATEGORY_COLUMNS}
     for r in vocab_rows:
         by_col[r["column_name"]].append((int(r["category_index"]), r["value"]))
-    labels, folded = [], False
-    for c in schemas.CATEGORY_COLUMNS:
-        vals = [v for _, v in sorted(by_col[c])]
-        if len(vals) + 1 > limit:
-            vals, folded = vals[: max(limit - 1, 0)], True
-        labels.append(vals)
-    return labels, folded
+    labels = [[v for _, v in sorted(by_col[c])] for c in schemas.CATEGORY_COLUMNS]
+    return labels, [c for c, values in zip(schemas.CATEGORY_COLUMNS, labels) if len(values) + 1 > limit]
 
 
-def build_encoders(labels: list[list[str]]) -> list:
-    """Stages that turn a typed survey row into the nine-slot ``features`` vector."""
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        labels, inputCols=schemas.CATEGORY_COLUMNS,
-        outputCols=[f"{c}_index" for c in schemas.CATEGORY_COLUMNS], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=schemas.FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
-    return [SQLTransformer(statement=AGE_STAGE), indexer, assembler]
+def build_encoders(labels: list[list[str]], limit: int) -> list:
+    """Stages that turn a typed survey row into the nine-slot ``features`` vector.
+
+    A forest splits a column of at most ``limit`` categories by sets of them. The index of a column with more is
+    given to it as a plain number, the rank by frequency, so no value is merged with another.
+    """
+    stages = [SQLTransformer(statement=AGE_STAGE)]
+    for column, values in zip(schemas.CATEGORY_COLUMNS, labels):
+        plain = len(values) + 1 > limit
+        output = f"{column}_rank" if plain else f"{column}_index"
+        stages.append(StringIndexerModel.from_labels(values, inputCol=column, outputCol=output, handleInvalid="keep"))
+        if plain:  # an expression drops the mark that makes a column categorical
+            stages.append(SQLTransformer(statement=f"SELECT *, {output} + 0 AS {column}_index FROM __THIS__"))
+    return [*stages, VectorAssembler(inputCols=schemas.FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")]
 
 
 def fit_forest(train: DataFrame, labels: list[list[str]], settings: ForestSettings, n_rows: int) -> PipelineModel:
@@ -100,7 +100,7 @@ def fit_forest(train: DataFrame, labels: list[list[str]], settings: ForestSettin
     Rows are laid out by line number, in slices of fixed bounds, so the same seed gives the same trees
     on every run.
     """
-    encoders = build_encoders(labels)
+    encoders = build_encoders(labels, min(settings.max_bins, n_rows))
     slices = max(1, -(-n_rows // settings.rows_per_slice))
     slice_of = F.floor(F.col("line_no") / settings.rows_per_slice)
     laid_out = train.repartition(slices, slice_of).sortWithinPartitions("line_no")

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from empcast import schemas
+from empcast.operators import forests as FO
 from empcast.operators import scoring as SC
 from empcast.operators import training as TR
 from empcast.sources import registry as RG
@@ -94,3 +95,18 @@ def test_unseen_and_null_categories_still_score(spark, trained):
     out = SC.score(rows, models, ["request_id"]).collect()
     assert len(out) == 2 and all(r["employment_label"] in ("Employed", "Unemployed") for r in out)
     assert all(abs(sum(r["probability"]) - 1) < 1e-9 for r in out)
+
+
+def test_more_categories_than_bins_are_not_merged(spark, scratch):
+    """Made-up rows: 20,000 skill lists, each once, of which the first half in order are employed."""
+    half = F.col("id") < 10_000
+    rows = spark.range(20_000).select(
+        F.lit("output/output1.csv").alias("file_path"), (F.col("id") + 2).alias("line_no"), F.lit("<35").alias("Age"),
+        *(F.lit("1").alias(c) for c in ("YearsCode", "YearsCodePro", "PreviousSalary", "ComputerSkills", "id", "Employment")),
+        *(F.lit("x").alias(c) for c in ("Accessibility", "EdLevel", "Gender", "MentalHealth", "MainBranch", "Country")),
+        F.format_string("skill%05d", "id").alias("HaveWorkedWith"), half.cast("int").cast("string").alias("Employed"))
+    settings = TR.ForestSettings(num_trees=3, feature_subset="all")
+    batch, = TR.train_batches(spark, rows, scratch, settings=settings)
+    assert batch.n_rows == 20_000 and batch.correct > 19_900
+    (forest,) = FO.load_forests(spark, scratch).values()
+    assert [len(c) for c in forest.categories] == [1, 1, 1, 20_000]
