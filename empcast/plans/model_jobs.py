@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from empcast.operators import features as FE
 from empcast.operators import forests as FO
 from empcast.operators import scoring as SC
 from empcast.operators import training as TR
+from empcast.operators import tuning as TU
 from empcast.session import is_committed, job_dir, path_exists, read_table, write_once
 from empcast.sources import batch_files as BF
 from empcast.sources import registry as RG
@@ -136,6 +137,58 @@ def score_table_all_models_agreement(spark: SparkSession, tables_dir: str) -> Da
     return counts.withColumn("agreeing_models", F.greatest("employed_models", "unemployed_models", "other_models"))
 
 
+def tune_forest_by_cross_validation(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
+    """Accuracy of each forest setting over all batches together, and which one was chosen.
+
+    The chosen setting is then trained on all rows and saved with its encoders in a registry of its own,
+    ``tuned/`` in the job's folder, so it never stands among the batch models.
+    """
+    out_dir = job_dir(spark, "tune_forest", tables_dir, folds)
+    if not is_committed(spark, f"{out_dir}/trials"):
+        rows = BF.csv_rows(read_table(spark, tables_dir, "batch_rows"))
+        pooled = write_once(TU.pooled_rows(rows, folds), f"{out_dir}/pooled")
+        labels = TU.common_labels(rows)
+        grid = [TR.ForestSettings(num_trees=trees, max_depth=depth) for trees in (10, 20) for depth in (5, 10)]
+        trials = TU.cross_validate(pooled, labels, grid, folds)
+        best = TU.best_trial(trials)
+        RG.save_model(spark, TU.fit(pooled, labels, best.settings), f"{out_dir}/tuned", 1)
+        data = [(t.settings.num_trees, t.settings.max_depth, t.n_rows, t.accuracy, t is best) for t in trials]
+        schema = "num_trees int, max_depth int, n_rows long, accuracy double, chosen boolean"
+        write_once(spark.createDataFrame(data, schema).coalesce(1), f"{out_dir}/trials")
+    return spark.read.parquet(f"{out_dir}/trials")
+
+
+def evaluate_models_on_next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each batch model measured on the training rows of the next file, without respondents it was trained on."""
+    summary, registry = trained_models(spark, tables_dir)
+    trained = summary.where(F.col("n_rows") > 0).select("model_id", "file_path", "work_dir").orderBy("model_id").collect()
+    ids = [r["model_id"] for r in trained]
+    texts = read_table(spark, tables_dir, "batch_rows").select("file_path", "line_no", F.col("id").alias("id_text"))
+    pairs = spark.createDataFrame([(a, b) for a, b in zip(ids, ids[1:])], "tester int, model_id int")
+    if not pairs.isEmpty():
+        rows = spark.read.parquet(f"{trained[0]['work_dir']}/training").join(texts, ["file_path", "line_no"])
+        known = rows.where("id_text != ''").select(F.col("model_id").alias("tester"), "id_text").distinct()
+        unseen = rows.join(F.broadcast(pairs), "model_id").join(known, ["tester", "id_text"], "left_anti")
+        scored = SC.score(unseen.drop("model_id").withColumnRenamed("tester", "model_id"), models_of(spark, registry),
+                          ["file_path", schemas.LABEL])
+    else:
+        scored = spark.createDataFrame([], f"file_path string, {schemas.LABEL} int, model_id int, prediction double")
+    label, right = F.col(schemas.LABEL), (F.col("prediction") == F.col(schemas.LABEL)).cast("double")
+    by_label = scored.groupBy("model_id", label.alias("label")).agg(F.count("*").alias("n"), F.sum(right).alias("right"))
+
+    def recall(value: int) -> Column:
+        return F.sum(F.when(F.col("label") == value, F.col("right"))) / F.sum(F.when(F.col("label") == value, F.col("n")))
+
+    measured = by_label.groupBy("model_id").agg(
+        F.sum("n").alias("n_rows"), (F.max("n") / F.sum("n")).alias("majority_share"), (F.sum("right") / F.sum("n")).alias("accuracy"),
+        recall(1).alias("employed_recall"), recall(0).alias("unemployed_recall"))
+    # A model whose next file holds only known respondents is reported with no rows.
+    files = spark.createDataFrame([(a["model_id"], b["file_path"]) for a, b in zip(trained, trained[1:])], "model_id int, file_path string")
+    return files.join(measured, "model_id", "left").select(
+        "model_id", BF.file_name("file_path").alias("test_file"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        "majority_share", "accuracy", "employed_recall", "unemployed_recall")
+
+
 def model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved models with their current save, whether each is readable, and its recorded shape."""
     return RG.catalog_view(read_table(spark, tables_dir, "model_metadata"))
