@@ -6,6 +6,10 @@ the clause once and weighs each insult or threat by what stands around it: "you
 more than "an idiot", which weighs more than "not an idiot" or "they called me an idiot". A text's
 weight is the sum over its matched clauses; a logistic curve fitted on labelled texts turns the
 weight into a probability.
+
+The listed insults are only a start. Words that stand in many more toxic than clean labelled texts become
+further arcs of the insult transducer, each with a weight of its own, so the grammar follows the language and
+the slang of the corpus.
 """
 
 from __future__ import annotations
@@ -46,9 +50,15 @@ FACTORS = {"negation": 0.4, "report": 0.6, "target": 1.5}
 #: An insult stands by itself; a threat only counts with a target before or after it.
 WEIGHTS = {"insult": 1.0, "threat": 0.5}
 
-_CORE = re.compile(r"(?<![^\W_])(?:" + "|".join([*INSULTS, *THREATS]) + r")(?![^\W_])")
+#: Labelled texts that cues are learned from, at most; toxic texts that a cue stands in, at least; and cues kept.
+LEARNED_TEXTS, CUE_TEXTS, MAX_CUES = 50_000, 5, 5_000
+#: Smallest log odds ratio of a cue; a word with that much evidence weighs as much as a listed insult.
+CUE_EVIDENCE = 3.0
+
 _CLAUSE_END = re.compile(r"[.;:?\n]")
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
+_PART = re.compile(r"[^\W_]+")
+_CORES = frozenset([*INSULTS, *THREATS])
 
 State = tuple[int, ...]
 
@@ -87,34 +97,54 @@ def core(kind: str) -> Transducer:
 GRAMMAR = core("insult") @ core("threat") @ modifier("target") @ modifier("negation") @ modifier("report")
 
 
-def clause_weight(clause: str) -> float:
-    """The weight that the grammar gives one lower-case clause."""
-    words = [CLASSES.get(w.replace("'", ""), "") for w in _WORD.findall(clause)]
-    state, total, aimed = GRAMMAR.start, 0.0, "target" in words
-    for word in words:
-        state, factor = GRAMMAR.step(state, word)
-        if word == "insult" or word == "threat" and aimed:
-            total += factor
+def clause_weight(clause: str, cues: dict[str, float] | None = None) -> float:
+    """The weight that the grammar gives one lower-case clause; ``cues`` are learned insults with their weights."""
+    cues = cues or {}
+    words = [w.replace("'", "") for w in _WORD.findall(clause)]
+    kinds = [CLASSES.get(w, "insult" if w in cues else "") for w in words]
+    state, total, aimed = GRAMMAR.start, 0.0, "target" in kinds
+    for word, kind in zip(words, kinds):
+        state, factor = GRAMMAR.step(state, kind)
+        if kind == "insult" or kind == "threat" and aimed:
+            total += factor * cues.get(word, 1.0)
     return total
 
 
-def text_weight(text: str | None) -> float:
+def text_weight(text: str | None, cues: dict[str, float] | None = None) -> float:
     """The sum over all clauses of a text; 0 for a null or empty text."""
-    text, total, done = (text or "").lower(), 0.0, 0
-    for m in _CORE.finditer(text):
-        if m.start() < done:
-            continue
-        start = max((text.rfind(c, done, m.start()) + 1 for c in ".;:?\n"), default=0) or done
-        end = _CLAUSE_END.search(text, m.end())
-        done = end.end() if end else len(text)
-        total += clause_weight(text[start:done])
-    return total
+    text, cues = (text or "").lower(), cues or {}
+    words = set(_PART.findall(text))
+    if _CORES.isdisjoint(words) and words.isdisjoint(cues):
+        return 0.0
+    return sum(clause_weight(clause, cues) for clause in _CLAUSE_END.split(text))
 
 
-@F.arrow_udf(DoubleType())
-def grammar_weight(text: pa.Array) -> pa.Array:
+def grammar_weight(text: Column, cues: dict[str, float]) -> Column:
     """``text_weight`` of a column."""
-    return pa.array((text_weight(t) for t in text.to_pylist()), pa.float64())
+    def weigh(texts: pa.Array) -> pa.Array:
+        return pa.array((text_weight(t, cues) for t in texts.to_pylist()), pa.float64())
+
+    return F.arrow_udf(weigh, DoubleType())(text.cast("string"))
+
+
+def learn_cues(docs: DataFrame, known: DataFrame) -> dict[str, float]:
+    """Words that mark toxic texts, with their weights, from at most ``LEARNED_TEXTS`` labelled texts.
+
+    ``known`` has ``doc_id`` and ``toxic``. Which texts are taken depends on a hash of their ids alone. A word needs
+    ``CUE_TEXTS`` toxic texts and a log odds ratio of ``CUE_EVIDENCE``; counts are smoothed by half a text.
+    """
+    taken = known.where(F.col("toxic").isin(0, 1)).orderBy(F.xxhash64("doc_id")).limit(LEARNED_TEXTS)
+    parts = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(taken), "doc_id")
+    sizes = taken.groupBy().agg(F.sum("toxic"), F.count("*")).first()
+    toxic, clean = sizes[0] or 0, sizes[1] - (sizes[0] or 0)
+    if not toxic or not clean:
+        return {}
+    counts = (texts.select("toxic", F.explode(parts).alias("word")).groupBy("word")
+              .agg(F.sum("toxic").alias("ones"), F.count("*").alias("n")).where(F.col("ones") >= CUE_TEXTS))
+    evidence = F.log((F.col("ones") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("ones") + 0.5) / (clean + 1))
+    found = counts.select("word", evidence.alias("evidence")).where(F.col("evidence") >= CUE_EVIDENCE)
+    return {r.word: r.evidence / CUE_EVIDENCE for r in found.orderBy(F.desc("evidence"), "word").limit(MAX_CUES).collect()}
 
 
 def fit_curve(weights: DataFrame, label: str = "toxic") -> tuple[float, float]:
@@ -156,12 +186,12 @@ def in_training(doc_id: Column) -> Column:
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs``.
 
-    The curve learns from the labels of the training part alone. Rows stay as they are, repeated
+    Cues and curve learn from the labels of the training part alone. Rows stay as they are, repeated
     ones too; a null or empty text gets the score of a text without matches; a null ``doc_id`` has no
     label. Only ``doc_id`` and ``text`` are read, and no id, language or source enters a score.
     """
-    found = checkpointed(docs.select("doc_id", grammar_weight(F.col("text").cast("string")).alias("weight")))
     known = labels.where(in_training(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    found = checkpointed(docs.select("doc_id", grammar_weight(F.col("text"), learn_cues(docs, known)).alias("weight")))
     intercept, slope = fit_curve(found.join(known, "doc_id"))
     score = curve(F.col("weight"), intercept, slope)
     return found.select("doc_id", (~in_training(F.col("doc_id"))).alias("held_out"), score.alias("score"),
@@ -171,10 +201,11 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns."""
     weight = unused(docs, "toxicity_weight")
-    weighed = docs.select("doc_id", grammar_weight(F.col("text").cast("string")).alias("weight"))
     known = labels.where(in_training(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    cues = learn_cues(docs, known)
+    weighed = docs.select("doc_id", grammar_weight(F.col("text"), cues).alias("weight"))
     intercept, slope = fit_curve(weighed.join(known, "doc_id"))
-    scored = docs.withColumn(weight, grammar_weight(F.col("text").cast("string")))
+    scored = docs.withColumn(weight, grammar_weight(F.col("text"), cues))
     return scored.where(curve(F.col(weight), intercept, slope) < threshold).drop(weight)
 
 
