@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from empcast.llm.frames import checkpointed
 from empcast.llm.vectors import cosines, in_blocks, unit_rows, usable
 from empcast.session import read_table
 
+
 def hadamard(x: np.ndarray) -> np.ndarray:
     """The fast Hadamard transform of each row; the row length is a power of two."""
     rows, size = x.shape
@@ -74,7 +76,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 12,
 
     ``score`` is the cosine in double precision; equal scores rank the smaller ``vec_id`` first. Rows whose
     vector has no direction take no part, and vectors of different lengths never meet. Repeated ids are
-    one candidate, and a query never finds its own id. An empty table gives no rows.
+    one candidate, and a query never finds its own id. An empty table gives no rows. A query whose probes
+    meet fewer than ``k`` others is compared with every vector of its length, so it gets all there are.
 
     An axis that holds many vectors is split into blocks, each compared with the axis' queries in its own
     task; every block passes on only its ``k`` best per query.
@@ -98,13 +101,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 12,
         return pa.table({n: pa.array(c, t) for n, c, t in zip(
             ("query_id", "vec_id", "score"), columns, (pa.int64(), pa.int64(), pa.float64()))})
 
-    left, right, keys = in_blocks(asked, stored, ["size", "table", "axis"])
-    met = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
-           .applyInArrow(rank, "query_id long, vec_id long, score double"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    def search(queries: DataFrame, near: DataFrame, cell: list[str]) -> DataFrame:
+        left, right, keys = in_blocks(queries, near, cell)
+        met = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
+               .applyInArrow(rank, "query_id long, vec_id long, score double"))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    found = checkpointed(search(asked, stored, ["size", "table", "axis"]))
+    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = checkpointed(rows.where("is_query").drop("is_query").join(served, "id", "left_anti"))
+    if short.isEmpty():
+        return found
+    same_size = rows.drop("is_query").join(F.broadcast(short.select("size").distinct()), "size", "left_semi")
+    return found.join(served.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(found.columns).unionByName(
+        search(short, same_size, ["size"]))
 
 
 def _best(q: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:

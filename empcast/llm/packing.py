@@ -11,7 +11,6 @@ Only the last sequence of a task can be partly empty.
 
 from __future__ import annotations
 
-import heapq
 import zlib
 from collections.abc import Iterator
 
@@ -38,8 +37,8 @@ def place(lengths: list[int], capacity: int, linear: float = 1.0, quadratic: flo
     """
     total = sum(lengths)
     count = -(-total // capacity)
-    used, cost = [0] * count, [0.0] * count
-    room = [capacity] * count
+    used = [0] * count
+    cost, room = np.zeros(count), np.full(count, capacity)
     if count:
         room[-1] = total - capacity * (count - 1)
     pieces: list[tuple[int, int, int, int, int]] = []
@@ -58,34 +57,23 @@ def place(lengths: list[int], capacity: int, linear: float = 1.0, quadratic: flo
             full, start = full + 1, start + capacity
         if start < length:
             rest.append((length - start, doc, start))
-    heap = [(cost[s], s) for s in range(full, count)]
-    heapq.heapify(heap)
     late = []
     for length, doc, start in sorted(rest, key=lambda x: (-x[0], x[1])):
-        passed = []
-        while heap and room[heap[0][1]] < length:
-            passed.append(heapq.heappop(heap))
-            if len(passed) == 64:  # nearly all are full by now: cut the document instead
-                break
-        if heap and room[heap[0][1]] >= length:
-            seq = heapq.heappop(heap)[1]
+        seq = int(np.argmin(np.where(room >= length, cost, np.inf)))
+        if room[seq] >= length:
             put(doc, start, length, seq)
-            if room[seq]:
-                heapq.heappush(heap, (cost[seq], seq))
         else:
             late.append((length, doc, start))
-        for x in passed:
-            heapq.heappush(heap, x)
-    open_seqs = [s for _, s in sorted(heap)]
+    open_seqs = [s for s in np.argsort(cost, kind="stable").tolist() if room[s]]
     for length, doc, start in late:
         while length:
             seq = open_seqs[-1]
-            part = min(length, room[seq])
+            part = min(length, int(room[seq]))
             put(doc, start, part, seq)
             start, length = start + part, length - part
             if not room[seq]:
                 open_seqs.pop()
-    return pieces, cost
+    return pieces, cost.tolist()
 
 
 def _pack(ids: list[np.ndarray], doc_ids: list[int | None], capacity: int, first: int) -> pa.RecordBatch:

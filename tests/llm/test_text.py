@@ -8,6 +8,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from empcast.llm import chat, html_text, licenses, minhash, mixing, packing, token_counts, toxicity
@@ -65,6 +66,23 @@ def test_placement_balances_cost():
     assert packing.place([], 600) == ([], [])
 
 
+def test_placement_equals_a_search_over_all_sequences():
+    lengths = [int(x) for x in np.random.default_rng(2).lognormal(5, 1, 3000) % 900 + 1]
+    pieces, cost = packing.place(lengths, capacity=1024)
+    room = [1024] * (-(-sum(lengths) // 1024))
+    room[-1] = sum(lengths) - 1024 * (len(room) - 1)
+    spent, whole = [0.0] * len(room), {}
+    for doc in sorted(range(len(lengths)), key=lambda d: -lengths[d]):
+        fits = [(spent[s], s) for s in range(len(room)) if room[s] >= lengths[doc]]
+        if fits:
+            whole[doc] = seq = min(fits)[1]
+            room[seq] -= lengths[doc]
+            spent[seq] += lengths[doc] + lengths[doc] ** 2 / 2048
+    assert {doc: seq for doc, start, length, seq, _ in pieces if length == lengths[doc] and doc in whole} == whole
+    assert len({doc for doc, _, length, _, _ in pieces if length < lengths[doc]} & set(whole)) == 0
+    assert len(cost) == len(room)
+
+
 def test_context_limits_equal_a_plain_count(spark):
     lengths = [0, 0, 3, 5, 5, 5, 1500, 4000]
     rows = spark.createDataFrame(sorted(Counter(lengths).items()), "n_tokens long, n_docs long")

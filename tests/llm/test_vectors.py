@@ -72,6 +72,14 @@ def test_repeated_rows_take_one_place(spark):
     assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
 
 
+def test_small_tables_return_every_candidate(spark):
+    rng = np.random.default_rng(5)
+    table = [(i, rng.standard_normal(16).tolist()) for i in range(4)] + [(10 + i, [1.0, float(i)]) for i in range(2)]
+    found = neighbours.nearest(spark.createDataFrame(table, "vec_id long, embedding array<double>"), F.lit(True), k=5).collect()
+    pairs = {(a, b) for ids in (range(4), (10, 11)) for a in ids for b in ids if a != b}
+    assert {(r.query_id, r.vec_id) for r in found} == pairs and len(found) == len(pairs)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
