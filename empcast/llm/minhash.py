@@ -40,7 +40,7 @@ BLOCK_TEXTS = 1_000
 # Turns ASCII characters that are in no word into spaces.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 #: Distinct words whose hashes a task keeps; the store starts anew beyond it.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 200_000
 
 
 class _WordHashes(dict):
@@ -191,6 +191,7 @@ def verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
             near = pa.array([similarity(x, y) >= least for x, y in zip(*sides)], pa.bool_())
             yield batch.select(["a", "b"]).filter(near)
         _hashes.clear()
+        pa.default_memory_pool().release_unused()
 
     whole = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     for side in ("a", "b"):
@@ -262,6 +263,7 @@ def _across_pieces(rows: DataFrame, whole: DataFrame, least: float) -> DataFrame
             x, y = np.nonzero(_similar(*sides, p, q, least))
             names, at = np.unique(np.concatenate([p[x], q[y]]), return_inverse=True)
             a, b = names, names[local_roots(len(names), at[:len(x)], at[len(x):])]
+            pa.default_memory_pool().release_unused()
         return pa.table({"a": a, "b": b})
 
     left, right, keys = in_blocks(rows, rows.toDF(*rows.columns), ["band", "value"], BLOCK_TEXTS)

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids one task keeps; the store starts anew beyond it, which costs time, not results.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 200_000
 
 # Letters, single digits and symbol runs of Latin-1 text, as the tokenizer separates them. An
 # apostrophe may start a contraction, so words with one take the tokenizer's own path.
