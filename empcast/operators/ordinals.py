@@ -8,7 +8,7 @@ group and slice) turns slice-local numbers into group positions. Everything stay
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from empcast.session import ensure_checkpoint_dir
@@ -20,6 +20,12 @@ def rank_within(df: DataFrame, part_cols: list[str], order_cols: list[str], out_
 
     Rows with equal (part, order) values get distinct consecutive positions in an arbitrary order.
     """
+    return running_sums(df, part_cols, order_cols, {out_col: F.lit(1)}, num_slices)
+
+
+def running_sums(df: DataFrame, part_cols: list[str], order_cols: list[str], sums: dict[str, Column],
+                 num_slices: int | None = None) -> DataFrame:
+    """Add a column for each of ``sums``: its total over a row and all before it within ``part_cols`` by ``order_cols``."""
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in part_cols + order_cols]
@@ -27,13 +33,13 @@ def rank_within(df: DataFrame, part_cols: list[str], order_cols: list[str], out_
     # used twice below; a reliable checkpoint fixes one assignment of rows to slices for both.
     ensure_checkpoint_dir(spark)
     sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*part_cols, "_slice").orderBy(*keys)))
-    counts = local.groupBy(*part_cols, "_slice").agg(F.max("_local").alias("_n"))
+    so_far = Window.partitionBy(*part_cols, "_slice").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced.select("*", *[F.sum(value).over(so_far).alias(f"_local_{name}") for name, value in sums.items()])
+    totals = sliced.groupBy(*part_cols, "_slice").agg(*[F.sum(value).alias(f"_n_{name}") for name, value in sums.items()])
     w = Window.partitionBy(*part_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (counts.withColumn("_base", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-             .select(*[F.col(c).alias(f"_b_{c}") for c in part_cols], F.col("_slice").alias("_b_slice"), "_base"))
+    bases = totals.select(*[F.col(c).alias(f"_b_{c}") for c in part_cols], F.col("_slice").alias("_b_slice"),
+                          *[F.coalesce(F.sum(f"_n_{name}").over(w), F.lit(0)).alias(f"_base_{name}") for name in sums])
     cond = [local[c].eqNullSafe(bases[f"_b_{c}"]) for c in part_cols] + [local["_slice"] == bases["_b_slice"]]
     return (local.join(bases, on=cond, how="inner")
-            .withColumn(out_col, F.col("_base") + F.col("_local"))
-            .drop("_slice", "_local", "_base", "_b_slice", *[f"_b_{c}" for c in part_cols]))
+            .withColumns({name: F.col(f"_base_{name}") + F.col(f"_local_{name}") for name in sums})
+            .drop("_slice", "_b_slice", *[f"_b_{c}" for c in part_cols], *[f"_{k}_{name}" for k in ("local", "base") for name in sums]))
