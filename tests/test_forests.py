@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
+from empcast import schemas
 from empcast.functions import typing as TY
 from empcast.operators import features as FE
 from empcast.operators import forests as FO
 from empcast.operators import scoring as SC
+from empcast.operators import training as TR
 from empcast.plans import model_jobs as MJ
 from empcast.session import read_table
+from empcast.sources import registry as RG
 
 
 def test_predictions_equal_those_of_the_saved_pipelines(spark, data_dir):
@@ -40,3 +46,48 @@ def test_no_models(spark):
     rows = spark.createDataFrame([], "row_num long").select("row_num", *(F.lit(None).cast("string").alias(c) for c in (
         "Age", "YearsCode", "YearsCodePro", "PreviousSalary", "ComputerSkills", "Gender", "MainBranch", "Country", "HaveWorkedWith")))
     assert FO.predict_all(rows, {}, "row_num").count() == 0
+
+
+@pytest.fixture()
+def made_up(spark, scratch):
+    """A registry of three models trained on made-up survey rows, and the folder that it lies in."""
+    pick = random.Random(7)
+    rows = []
+    for number in range(900):
+        years, gender, skills = pick.randrange(30), pick.choice(["Man", "Woman", "Other"]), pick.choice(["a", "a;b", "b", "c;d", "d"])
+        employed = (years > 12) != (gender == "Woman") or skills == "c;d"
+        answers = {"id": number, "Age": pick.choice(["<35", ">35"]), "Employment": 1, "Gender": gender, "MainBranch": pick.choice(["Dev", "NotDev"]),
+                   "Country": pick.choice(["Chile", "Kenya", "Nepal", "Malta"]), "HaveWorkedWith": skills, "YearsCode": years,
+                   "YearsCodePro": years // 2, "PreviousSalary": pick.randrange(90_000), "ComputerSkills": pick.randrange(9), "Employed": int(employed)}
+        rows.append((f"output/output{number % 3 + 1}.csv", number, *(str(answers.get(f, "x")) for f in schemas.FIELDS)))
+    table = spark.createDataFrame(rows, f"file_path string, line_no int, {', '.join(f'{f} string' for f in schemas.FIELDS)}")
+    TR.train_batches(spark, table, f"{scratch}/registry", f"{scratch}/work")
+    return f"{scratch}/registry", scratch
+
+
+def test_each_row_is_scored_by_its_own_model_in_one_pass(spark, made_up):
+    registry, scratch = made_up
+    rows = spark.read.parquet(f"{scratch}/work/training").drop("model_id").withColumn("model_id", F.explode(F.array(*map(F.lit, (1, 2, 3, 9)))))
+    rows = rows.withColumn("Gender", F.when(F.col("line_no") % 7 > 0, F.col("Gender"))).withColumn(
+        "YearsCode", F.when(F.col("line_no") % 5 > 0, F.col("YearsCode").cast("double")).otherwise(float("nan"))).withColumn(
+        "Country", F.when(F.col("line_no") % 11 > 0, F.col("Country")).otherwise("Atlantis"))
+    rows.write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    found = SC.score(rows, FO.load_forests(spark, registry), ["line_no"])
+    expected = SC.score(rows, RG.load_models(spark, registry), ["line_no"])
+    assert found.columns == expected.columns and found.count() == 2700
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+
+
+def test_vectors_built_elsewhere_are_scored_as_by_the_bare_forests(spark, made_up):
+    """Their slots hold other values than the forest learned: numbers that are no category, and more slots."""
+    registry, _ = made_up
+    pick = random.Random(8)
+    values = [0.0, 1.0, 2.0, 3.0, 0.5, -1.0, 9.0, 70_000.0, float("nan")]
+    rows = spark.createDataFrame([(i, i % 4, [pick.choice(values) for _ in range(12)]) for i in range(3000)],
+                                 "request_id int, model_id int, features array<double>")
+    found = SC.score_vectors(rows, FO.load_forests(spark, registry), ["request_id"])
+    expected = SC.score_vectors(rows, RG.load_models(spark, registry), ["request_id"])
+    assert found.columns == expected.columns and found.count() == 2250
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
