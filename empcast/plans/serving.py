@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from empcast.sources import history as HI
 from empcast.sources import requests as RQ
 
 
-def serve(requests: DataFrame, models: dict[int, PipelineModel], out_dir: str) -> DataFrame:
+def serve(requests: DataFrame, models: SC.Models, out_dir: str) -> DataFrame:
     """Answer all requests as if one after another by arrival, starting with an empty log.
 
     Writes the answers of both prediction routes, errors too, to ``<out_dir>/answers`` and each success to the log
@@ -45,5 +44,5 @@ def serve(requests: DataFrame, models: dict[int, PipelineModel], out_dir: str) -
 def serve_requests_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer the logged requests in order of arrival with the per-batch models, and return every tally."""
     _, registry = MJ.trained_models(spark, tables_dir)
-    return serve(read_table(spark, tables_dir, "prediction_requests"), MJ.models_of(spark, registry),
+    return serve(read_table(spark, tables_dir, "prediction_requests"), MJ.forests_of(spark, registry),
                  job_dir(spark, "serve_requests_in_order", tables_dir))
