@@ -27,13 +27,13 @@ WITH RECURSIVE rec AS (
   FROM r JOIN m USING (partition, rn)
 ), s AS (
   SELECT partition, batch_id, column_name, value, count(*) / sum(count(*)) OVER (PARTITION BY partition, batch_id, column_name) AS share
-  FROM long GROUP BY ALL
+  FROM long GROUP BY partition, batch_id, column_name, value
 ), pairs AS (
   SELECT partition, batch_id, column_name, value, sum(a) AS share, sum(b) AS previous_share FROM (
     SELECT partition, batch_id, column_name, value, share AS a, 0 AS b FROM s
     UNION ALL SELECT partition, batch_id + 1, column_name, value, 0, share FROM s)
   WHERE batch_id > 1 AND (partition, batch_id) IN (SELECT (partition, batch_id) FROM s)
-  GROUP BY ALL
+  GROUP BY partition, batch_id, column_name, value
 )
 SELECT partition, CAST(batch_id AS INTEGER) AS batch_id, column_name, value, share, previous_share,
        sum(abs(share - previous_share)) OVER (PARTITION BY partition, batch_id, column_name) / 2 AS shift
