@@ -8,13 +8,16 @@ tells whether a longer phrase explains the prefix.
 
 Prefixes grow by one word a pass. A phrase can only be frequent if the same words without the first and
 without the last are, so each pass follows just those. Their hashes travel in a bitmap of fixed size;
-a collision costs a little counting and never changes a result. Stripes of very common prefixes are dealt
+a collision costs a little counting and never changes a result. Most pairs of frequent words are rare all the
+same. So pairs are first counted by hash alone, at about a byte each, and only those whose hash is frequent get
+stripes. Stripes of very common prefixes are dealt
 into sections by their next word, so neither a task nor a merge holds a whole vocabulary.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,6 +35,10 @@ UNKNOWN_LANG = "und"
 
 #: Size of the bitmap of frequent phrases, as a power of two of bits: 2 ** 26 bits are 8 MB.
 FILTER_POWER = 26
+#: The same for pairs of words before their stripes are built, and how many parts of it are counted apart.
+PAIR_POWER, PAIR_PARTS = 27, 256
+#: Pairs that a task holds before it passes their hashes on.
+HELD_PAIRS = 4_000_000
 #: Distinct words and phrases that one task counts before it passes its stripes on.
 MAX_HELD = 1_000_000
 #: Sections of the stripe of single words, and of prefixes that occur at least ``COMMON`` times. Other
@@ -47,9 +54,9 @@ _KIND[list(BLANKS)], _KIND[list(BREAKS)] = 1, 2
 _STEP, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    """Where phrase hashes stand in the bitmap."""
-    return ((hashes ^ (hashes >> np.uint64(29))) * _SPREAD) >> np.uint64(64 - FILTER_POWER)
+def _slots(hashes: np.ndarray, power: int) -> np.ndarray:
+    """Where phrase hashes stand in a bitmap of ``2 ** power`` bits."""
+    return ((hashes ^ (hashes >> np.uint64(29))) * _SPREAD) >> np.uint64(64 - power)
 
 
 @functools.lru_cache(maxsize=100_000)
@@ -59,18 +66,19 @@ def _hash(word: bytes) -> int:
 
 def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each phrase hash has its bit in ``bitmap``."""
-    slots = _slots(hashes)
+    slots = _slots(hashes, len(bitmap).bit_length() + 2)
     return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 class _Counter:
     """Counts of phrases of ``length`` words and the word after them, over the texts of one task.
 
-    ``known`` and ``common`` are bitmaps of the phrases of that length that are frequent and very common.
+    ``known`` and ``common`` are bitmaps of the phrases of that length that are frequent and very common, ``longer``
+    one of the phrases with the next word that may be frequent; without it all may be.
     """
 
-    def __init__(self, length: int, known: np.ndarray, common: np.ndarray):
-        self.length, self.known, self.common = length, known, common
+    def __init__(self, length: int, known: np.ndarray, common: np.ndarray, longer: np.ndarray | None = None):
+        self.length, self.known, self.common, self.longer = length, known, common, longer
         self.columns = ["lang", *(f"w{i}" for i in range(length)), "next"]
         self.clear()
 
@@ -88,34 +96,42 @@ class _Counter:
             self.hashes = np.concatenate([self.hashes, fresh])
         return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
-    def add(self, texts: list[bytes], langs: list[bytes]) -> None:
-        """Count the phrases of ``texts``."""
+    def _following(self, texts: list[bytes], langs: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Words and languages by place, the places of phrases that go on with a word, and the hashes of both together.
+
+        Only phrases that are frequent, as they stand and one word later, are followed.
+        """
         data = b"\n".join(texts)
         kind = _KIND[np.frombuffer(data, np.uint8)]
         inside = kind == 0
         starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
-        piece = np.searchsorted(np.flatnonzero(kind == 2), starts)
         words = self._number(data.translate(_FOLD).split())
         ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
         lang = self._number(langs)[np.searchsorted(ends, starts, side="right")]
         k, n = self.length, len(words)
-        if n < max(k, 1):
-            return
-        if k:
-            hashes = self.hashes[lang]
-            for i in range(k):
-                hashes = hashes[:n - k + 1] * _STEP + self.hashes[words[i:n - k + 1 + i]]
-            frequent = _holds(self.known, hashes) & (piece[:n - k + 1] == piece[k - 1:])
-            at = np.flatnonzero(frequent)
-            after = np.minimum(at + k, n - 1)
-            goes_on = (at + k < n) & (piece[at] == piece[after]) & np.append(frequent, False)[at + 1]
-            following = np.where(goes_on, words[after], -1)
-        else:
-            at, following = np.arange(n), words
-        found = pa.table([lang[at], *(words[at + i] for i in range(k)), following, np.ones(len(at), np.int64)],
-                         names=[*self.columns, "count"])
+        if not k or n <= k:
+            return words, lang, np.arange(n if not k else 0), np.zeros(0, np.uint64)
+        piece = np.searchsorted(np.flatnonzero(kind == 2), starts)
+        hashes = self.hashes[lang]
+        for i in range(k):
+            hashes = hashes[:n - k + 1] * _STEP + self.hashes[words[i:n - k + 1 + i]]
+        frequent = _holds(self.known, hashes)
+        at = np.flatnonzero(frequent[:-1] & frequent[1:] & (piece[:n - k] == piece[k:]))
+        return words, lang, at, hashes[at] * _STEP + self.hashes[words[at + k]]
+
+    def add(self, texts: list[bytes], langs: list[bytes]) -> None:
+        """Count the phrases of ``texts``."""
+        words, lang, at, longer = self._following(texts, langs)
+        if self.longer is not None:
+            at = at[_holds(self.longer, longer)]
         if len(at):
-            self._keep(found)
+            places = range(self.length + 1)
+            self._keep(pa.table([lang[at], *(words[at + i] for i in places), np.ones(len(at), np.int64)],
+                                names=[*self.columns, "count"]))
+
+    def pair_slots(self, texts: list[bytes], langs: list[bytes]) -> np.ndarray:
+        """Where the pairs of frequent words in ``texts`` stand in their bitmap, once for each occurrence."""
+        return _slots(self._following(texts, langs)[-1], PAIR_POWER).astype(np.int64)
 
     def _keep(self, found: pa.Table) -> None:
         self.parts.append(self._sum(found))
@@ -137,7 +153,7 @@ class _Counter:
             return (self.hashes[following] % np.uint64(WORD_SECTIONS)).astype(np.int64)
         hashes = functools.reduce(lambda a, b: a * _STEP + b, (self.hashes[w] for w in prefix))
         section = (self.hashes[following] % np.uint64(SECTIONS)).astype(np.int64)
-        return np.where(_holds(self.common, hashes) & (following >= 0), section, 0)
+        return np.where(_holds(self.common, hashes), section, 0)
 
     def stripes(self) -> Iterator[pa.RecordBatch]:
         """One row for each prefix and section, with its next words and their counts; starts anew."""
@@ -149,8 +165,7 @@ class _Counter:
             keys = np.stack([*prefix, section])[:, order]
             first = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
             names = pa.array(self.index, pa.binary()).cast(pa.string())
-            following = following[order]
-            nexts = names.take(pa.array(following, mask=following < 0))
+            nexts = names.take(pa.array(following[order]))
             counts, bounds = pa.array(counts[order]), np.append(first, len(order))
             words = list(self.index)
             phrases = [b" ".join([words[w] for w in key]).decode() for key in keys[1:-1, first].T.tolist()]
@@ -164,6 +179,71 @@ class _Counter:
         self.clear()
 
 
+def _gaps(slots: np.ndarray) -> np.ndarray:
+    """Sorted numbers as bytes: the distance from one to the next, where 255 means that more follows."""
+    far, near = np.divmod(np.diff(slots, prepend=0), 255)
+    ends = np.cumsum(far + 1)
+    coded = np.full(ends[-1] if len(ends) else 0, 255, np.uint8)
+    coded[ends - 1] = near
+    return coded
+
+
+def _from_gaps(coded: bytes) -> np.ndarray:
+    steps = np.frombuffer(coded, np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
+
+
+def _pairs(known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The hashes of all pairs of frequent words that a task reads, by part of their bitmap."""
+    size = 2 ** PAIR_POWER // PAIR_PARTS
+
+    def coded(found: list[np.ndarray]) -> pa.RecordBatch:
+        slots = np.sort(np.concatenate(found))
+        bounds = np.searchsorted(slots, np.arange(PAIR_PARTS + 1) * size)
+        parts = np.flatnonzero(np.diff(bounds))
+        gaps = [_gaps(slots[bounds[p]:bounds[p + 1]] - p * size).tobytes() for p in parts]
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(gaps, pa.binary())], ["part", "gaps"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(known.value, np.uint8)
+        counter, found = _Counter(1, bits, bits), []
+        for batch in slices(batches, "text"):
+            found.append(counter.pair_slots(batch.column("text").cast(pa.binary()).to_pylist(),
+                                            batch.column("lang").cast(pa.binary()).to_pylist()))
+            if sum(map(len, found)) > HELD_PAIRS:
+                yield coded(found)
+                found = []
+            if counter.full:
+                counter.clear()
+        if found:
+            yield coded(found)
+    return run
+
+
+def _frequent_slots(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Which places of each part of the pairs' bitmap occur at least ``min_count`` times; rows come sorted by part."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = 2 ** PAIR_POWER // PAIR_PARTS
+        rows = ((part, gaps.as_py()) for batch in batches for part, gaps in zip(batch.column("part").to_pylist(), batch.column("gaps")))
+        for part, own in itertools.groupby(rows, lambda row: row[0]):
+            counts = np.zeros(size, np.int64)
+            for _, gaps in own:
+                counts += np.bincount(_from_gaps(gaps), minlength=size)
+            bits = np.packbits(counts >= min_count, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits], pa.binary())], ["part", "bits"])
+    return run
+
+
+def _frequent_pairs(rows: DataFrame, known, min_count: int):
+    """A broadcast bitmap that holds every pair of words with at least ``min_count`` occurrences, and few others."""
+    coded = rows.mapInArrow(_pairs(known), "part int, gaps binary").repartition("part").sortWithinPartitions("part")
+    size = 2 ** PAIR_POWER // PAIR_PARTS // 8
+    bits = bytearray(size * PAIR_PARTS)
+    for row in coded.mapInArrow(_frequent_slots(min_count), "part int, bits binary").collect():
+        bits[row.part * size:(row.part + 1) * size] = row.bits
+    return rows.sparkSession.sparkContext.broadcast(bytes(bits))
+
+
 def _count(length: int, bitmaps: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Stripes of all prefixes of ``length`` words, summed over the texts that a task reads."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +262,7 @@ def _phrase_slots(lang: str, prefix: str, following: list[str]) -> list[int]:
     for word in prefix.encode().split(b" ") if prefix else ():
         start = start * _STEP + np.uint64(_hash(word))
     last = np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) for w in following), np.uint64, len(following))
-    return _slots(start * _STEP + last).astype(np.int64).tolist()
+    return _slots(start * _STEP + last, FILTER_POWER).astype(np.int64).tolist()
 
 
 def _merge(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -214,7 +294,7 @@ def _merge(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         if not done:
             return None, rest
         totals = np.add.reduceat(counts[:end], np.searchsorted(of[:end], np.arange(done)))
-        kept = np.flatnonzero((counts[:end] >= min_count) & following.is_valid().to_numpy(zero_copy_only=False)[:end])
+        kept = np.flatnonzero(counts[:end] >= min_count)
         offsets = pa.array(np.searchsorted(of[kept], np.arange(done + 1)), pa.int32())
         nexts = pa.ListArray.from_arrays(offsets, following.take(pa.array(kept)))
         langs, prefixes = (rows.column(c).take(pa.array(first[:done])).combine_chunks() for c in ("lang", "prefix"))
@@ -253,7 +333,9 @@ def count_stripes(docs: DataFrame, max_words: int = 5, min_count: int = 100) ->
     """Merged stripes of all prefixes below ``max_words`` words that can start a frequent phrase.
 
     Columns: ``lang``, ``prefix`` (words joined by a space, empty for single words), ``total``, ``next`` and
-    ``counts``. A prefix may have several rows, one for each section, whose totals add up.
+    ``counts``, the words that follow at least ``min_count`` times. A prefix may have several rows, one for each
+    section, whose totals add up. The total of the empty prefix is the number of words; others count only
+    occurrences that may belong to a longer frequent phrase.
     """
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"),
@@ -266,6 +348,8 @@ def count_stripes(docs: DataFrame, max_words: int = 5, min_count: int = 100) ->
         passes.append(checkpointed(stripes.mapInArrow(_merge(min_count), MERGED)))
         if length < max_words - 1:
             bitmaps = [_bitmap(spark, passes[-1], least) for least in (min_count, max(min_count, COMMON))]
+            if not length:
+                bitmaps.append(_frequent_pairs(rows, bitmaps[0], min_count))
     return functools.reduce(DataFrame.union, passes).drop("slots")
 
 
@@ -290,16 +374,17 @@ def collocations(docs: DataFrame, top: int = 2000, max_words: int = 5, min_count
     columns are not read.
     """
     stripes = count_stripes(docs, max_words, min_count)
-    totals = stripes.groupBy("lang", F.col("prefix").alias("phrase")).agg(
-        F.sum("total").alias("f"), F.max(F.array_max("counts")).alias("longer"))
-    phrases = (stripes.where("prefix != ''")
-               .select("lang", "prefix", F.explode(F.arrays_zip("next", "counts")).alias("entry"))
-               .select("lang", F.concat_ws(" ", "prefix", "entry.next").alias("phrase"), F.col("entry.counts").alias("a")))
+    right = (stripes.where("prefix != ''").groupBy("lang", F.col("prefix").alias("phrase"))
+             .agg(F.max(F.array_max("counts")).alias("right")))
+    # Every part of a frequent phrase is as frequent, so it has an entry of its own.
+    counted = (stripes.select("lang", F.nullif("prefix", F.lit("")).alias("prefix"), F.explode(F.arrays_zip("next", "counts")).alias("entry"))
+               .select("lang", "prefix", F.concat_ws(" ", "prefix", "entry.next").alias("phrase"), F.col("entry.counts").alias("a")))
+    phrases = counted.where("prefix IS NOT NULL").drop("prefix")
     # Stripes know the longer phrases that go on to the right; those to the left share all but a first word.
     left = (phrases.where(F.size(F.split("phrase", " ")) > 2)
             .groupBy("lang", F.regexp_replace("phrase", "^[^ ]+ ", "").alias("phrase")).agg(F.max("a").alias("left")))
-    longer = F.greatest(F.coalesce("longer", F.lit(0)), F.coalesce("left", F.lit(0)))
-    kept = (phrases.join(totals.select("lang", "phrase", "longer"), ["lang", "phrase"], "left")
+    longer = F.greatest(F.coalesce("right", F.lit(0)), F.coalesce("left", F.lit(0)))
+    kept = (phrases.join(right, ["lang", "phrase"], "left")
             .join(left, ["lang", "phrase"], "left")
             .where((longer == 0) | (longer * 100 < F.col("a") * subsumed_percent)))
     words = F.split("phrase", " ")
@@ -308,9 +393,9 @@ def collocations(docs: DataFrame, top: int = 2000, max_words: int = 5, min_count
                     F.array_join(F.slice("words", F.col("k") + 1, F.size("words")), " ").alias("end")))
 
     def counts_of(part: str, name: str) -> DataFrame:
-        return totals.select("lang", F.col("phrase").alias(part), F.col("f").alias(name))
+        return counted.select("lang", F.col("phrase").alias(part), F.col("a").alias(name))
 
-    sizes = totals.where("phrase = ''").select("lang", F.col("f").alias("n"))
+    sizes = stripes.where("prefix = ''").groupBy("lang").agg(F.sum("total").alias("n"))
     best = (cuts.join(counts_of("start", "l"), ["lang", "start"]).join(counts_of("end", "r"), ["lang", "end"])
             .join(sizes, "lang").groupBy("lang", "phrase", "a", "n")
             .agg(F.min(F.struct(chance_score().alias("score"), "k", "l", "r")).alias("cut")))

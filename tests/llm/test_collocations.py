@@ -68,3 +68,12 @@ def test_products_beyond_64_bits(spark):
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_rare_pairs_of_frequent_words_get_no_stripe(spark):
+    """Each word stands in 40 pairs and more, but only one pair is frequent."""
+    names = [f"w{i}" for i in range(20)]
+    rows = [("en", f"{a} {b}") for a in names for b in names] + [("en", "w1 w2")] * 9
+    stripes = collocations.count_stripes(spark.createDataFrame(rows, "lang string, text string"), max_words=3, min_count=10)
+    found = stripes.where("prefix != ''").select("prefix", "next", "counts").collect()
+    assert list(map(tuple, found)) == [("w1", ["w2"], [10])]
