@@ -73,6 +73,13 @@ def test_topic_streams_arrive_in_bounded_parts(spark, scratch):
     assert spark.read.schema(schemas.TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(empty).count() == 0
 
 
+def test_a_stream_takes_many_messages_at_a_time(spark, scratch):
+    """Each file costs a commit of all state, so a topic must not be cut into small ones."""
+    capture = spark.range(600_000).select((F.col("id") % 4).cast("int").alias("partition"), F.col("id").alias("offset"),
+                                          F.timestamp_seconds("id").alias("timestamp"), F.lit("{}").alias("value"))
+    assert len(os.listdir(TP.write_in_offset_order(capture, f"{scratch}/ordered"))) == 2
+
+
 def test_published_messages_rise_by_row(spark, scratch):
     fields = [F.lit("x").alias(f) for f in schemas.FIELDS]
     spark.range(5000).select((5000 - F.col("id")).alias("row_num"), *fields).write.parquet(f"{scratch}/survey_source.parquet")
