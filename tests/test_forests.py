@@ -91,3 +91,16 @@ def test_vectors_built_elsewhere_are_scored_as_by_the_bare_forests(spark, made_u
     expected = SC.score_vectors(rows, RG.load_models(spark, registry), ["request_id"])
     assert found.columns == expected.columns and found.count() == 2250
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_a_task_scores_the_rows_of_a_model_together(spark, made_up):
+    """So it unpacks each forest once, however the rows of many models are mixed."""
+    registry, _ = made_up
+    rows = spark.range(0, 90, 1, 1).select("id", (F.col("id") % 3 + 1).alias("model_id"), F.array_repeat(F.lit(1.0), 12).alias("features"))
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        found = [r.model_id for r in FO.score_vectors(rows, FO.load_forests(spark, registry), ["id"]).collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert found == [1] * 30 + [2] * 30 + [3] * 30
