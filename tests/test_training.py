@@ -59,6 +59,23 @@ def test_same_seed_same_layout_same_forest(spark, trained):
     assert trees(m1) == trees(m2)
 
 
+def test_a_fit_prepares_each_row_once(spark, trained):
+    _, registry, batches = trained
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def seen(weight):
+        read.add(1)
+        return weight
+
+    train = spark.read.parquet(os.path.join(registry, "_work", "training", "model_id=2"))
+    vocab = spark.read.parquet(os.path.join(registry, "_work", "vocab", "model_id=2")).collect()
+    n_rows = batches[1].n_rows
+    labels, _ = TR.encoder_labels(vocab, min(schemas.MAX_BINS, n_rows))
+    TR.fit_forest(train.withColumn("weight", seen("weight")), labels, TR.ForestSettings(), n_rows)
+    assert read.value == n_rows
+
+
 def test_weights_sum_to_rows_with_two_labels(spark, trained):
     _, registry, _ = trained
     train = spark.read.parquet(os.path.join(registry, "_work", "training"))
