@@ -10,8 +10,8 @@ Prefixes grow by one word a pass. A phrase can only be frequent if the same word
 without the last are, so each pass follows just those. Their hashes travel in a bitmap of fixed size;
 a collision costs a little counting and never changes a result. Most pairs of frequent words are rare all the
 same. So pairs are first counted by hash alone, at about a byte each, and only those whose hash is frequent get
-stripes. Stripes of very common prefixes are dealt
-into sections by their next word, so neither a task nor a merge holds a whole vocabulary.
+stripes. Tasks pass their stripes on in a fixed number of blocks, dealt by prefix. Those of very common prefixes are
+dealt by their next word too, so neither a task nor a merge holds a whole vocabulary.
 """
 
 from __future__ import annotations
@@ -39,18 +39,23 @@ FILTER_POWER = 26
 PAIR_POWER, PAIR_PARTS = 27, 256
 #: Pairs that a task holds before it passes their hashes on.
 HELD_PAIRS = 4_000_000
+#: Bytes from which on a word is hashed by itself.
+LONG_WORD = 64
 #: Distinct words and phrases that one task counts before it passes its stripes on.
 MAX_HELD = 1_000_000
-#: Sections of the stripe of single words, and of prefixes that occur at least ``COMMON`` times. Other
-#: stripes cannot have more than ``COMMON`` entries.
-WORD_SECTIONS, SECTIONS, COMMON = 1024, 256, 1_000_000
+#: Blocks that the stripes of a language are dealt into. Stripes of prefixes that occur at least ``COMMON`` times, and the
+#: one of single words, are spread over all of them; others cannot have more than ``COMMON`` entries.
+BLOCKS, COMMON = 1024, 1_000_000
 
-STRIPES = "lang string, prefix string, section int, next array<string>, counts array<long>"
+#: One block of a task's stripes: each has its prefix and the number of its entries in ``next`` and ``counts``.
+STRIPES = "lang string, block int, prefixes array<string>, sizes array<int>, next array<string>, counts array<long>"
 MERGED = "lang string, prefix string, total long, next array<string>, counts array<long>, slots array<long>"
 
 _FOLD = bytes.maketrans(UPPER + BREAKS, LOWER + b" " * len(BREAKS))
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(BLANKS)], _KIND[list(BREAKS)] = 1, 2
+_STRIPE_COLUMNS = [c.split()[0] for c in STRIPES.split(", ")]
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _STEP, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -59,9 +64,34 @@ def _slots(hashes: np.ndarray, power: int) -> np.ndarray:
     return ((hashes ^ (hashes >> np.uint64(29))) * _SPREAD) >> np.uint64(64 - power)
 
 
+def _hashes(words: pa.BinaryArray) -> np.ndarray:
+    """A 64-bit hash of each word, eight bytes at a time for all words together."""
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    letters = np.frombuffer(b"".join([words.buffers()[2] or b"", bytes(8)]), np.uint8)
+    eight = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))
+    found, left = sizes.astype(np.uint64) * _SPREAD, np.flatnonzero(sizes)
+    for done in range(0, LONG_WORD, 8):
+        if not len(left):
+            break
+        part = eight[starts[left] + done] & _FIRST_BYTES[np.minimum(sizes[left] - done, 8)]
+        mixed = (found[left] ^ part) * _STEP
+        found[left] = mixed ^ (mixed >> np.uint64(32))
+        left = left[sizes[left] > done + 8]
+    for i in left.tolist():
+        found[i] = xxhash.xxh3_64_intdigest(words[i].as_py())
+    return found
+
+
 @functools.lru_cache(maxsize=100_000)
-def _hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
+def _hash(word: bytes) -> np.ndarray:
+    return _hashes(pa.array([word], pa.binary()))
+
+
+def _lists(bounds: np.ndarray, values: pa.Array) -> pa.ListArray:
+    """``values`` between one of ``bounds`` and the next, as one list each."""
+    inner = values.slice(bounds[0], bounds[-1] - bounds[0])
+    return pa.ListArray.from_arrays(pa.array(bounds - bounds[0], pa.int32()), inner)
 
 
 def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -89,14 +119,13 @@ class _Counter:
         self.held = self.merged = 0
 
     def _number(self, words: list[bytes]) -> np.ndarray:
-        new = set(words) - self.index.keys()
+        new = list(set(words) - self.index.keys())
         if new:
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            fresh = np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new))
-            self.hashes = np.concatenate([self.hashes, fresh])
+            self.hashes = np.concatenate([self.hashes, _hashes(pa.array(new, pa.binary()))])
         return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
-    def _following(self, texts: list[bytes], langs: list[bytes]) -> tuple[np.ndarray, ...]:
+    def _following(self, texts: list[bytes], langs: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray, np.ndarray]:
         """Words and languages by place, the places of phrases that go on with a word, and the hashes of both together.
 
         Only phrases that are frequent, as they stand and one word later, are followed.
@@ -104,20 +133,23 @@ class _Counter:
         data = b"\n".join(texts)
         kind = _KIND[np.frombuffer(data, np.uint8)]
         inside = kind == 0
-        starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
-        words = self._number(data.translate(_FOLD).split())
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        letters = np.frombuffer(data.translate(_FOLD), np.uint8)[inside]
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
         ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-        lang = self._number(langs)[np.searchsorted(ends, starts, side="right")]
+        lang = np.repeat(self._number(langs), np.diff(np.searchsorted(starts, ends), prepend=0))
         k, n = self.length, len(words)
         if not k or n <= k:
             return words, lang, np.arange(n if not k else 0), np.zeros(0, np.uint64)
         piece = np.searchsorted(np.flatnonzero(kind == 2), starts)
-        hashes = self.hashes[lang]
+        hashes, own = self.hashes[lang], _hashes(words)
         for i in range(k):
-            hashes = hashes[:n - k + 1] * _STEP + self.hashes[words[i:n - k + 1 + i]]
+            hashes = hashes[:n - k + 1] * _STEP + own[i:n - k + 1 + i]
         frequent = _holds(self.known, hashes)
         at = np.flatnonzero(frequent[:-1] & frequent[1:] & (piece[:n - k] == piece[k:]))
-        return words, lang, at, hashes[at] * _STEP + self.hashes[words[at + k]]
+        return words, lang, at, hashes[at] * _STEP + own[at + k]
 
     def add(self, texts: list[bytes], langs: list[bytes]) -> None:
         """Count the phrases of ``texts``."""
@@ -126,7 +158,14 @@ class _Counter:
             at = at[_holds(self.longer, longer)]
         if len(at):
             places = range(self.length + 1)
-            self._keep(pa.table([lang[at], *(words[at + i] for i in places), np.ones(len(at), np.int64)],
+            used = np.zeros(len(words), bool)
+            for i in places:
+                used[at + i] = True
+            # Arrow tells equal words apart, so only different ones become Python objects.
+            named = words.filter(pa.array(used)).dictionary_encode()
+            numbers = np.zeros(len(words), np.int64)
+            numbers[used] = self._number(named.dictionary.to_pylist())[named.indices.to_numpy()]
+            self._keep(pa.table([lang[at], *(numbers[at + i] for i in places), np.ones(len(at), np.int64)],
                                 names=[*self.columns, "count"]))
 
     def pair_slots(self, texts: list[bytes], langs: list[bytes]) -> np.ndarray:
@@ -148,34 +187,32 @@ class _Counter:
     def full(self) -> bool:
         return self.merged > MAX_HELD or len(self.index) > MAX_HELD
 
-    def _sections(self, prefix: list[np.ndarray], following: np.ndarray) -> np.ndarray:
-        if not self.length:
-            return (self.hashes[following] % np.uint64(WORD_SECTIONS)).astype(np.int64)
+    def _blocks(self, prefix: list[np.ndarray], following: np.ndarray) -> np.ndarray:
         hashes = functools.reduce(lambda a, b: a * _STEP + b, (self.hashes[w] for w in prefix))
-        section = (self.hashes[following] % np.uint64(SECTIONS)).astype(np.int64)
-        return np.where(_holds(self.common, hashes), section, 0)
+        spread = _holds(self.common, hashes) if self.length else True
+        return (_slots(hashes, 32) + np.where(spread, self.hashes[following] % np.uint64(BLOCKS), np.uint64(0))) % np.uint64(BLOCKS)
 
     def stripes(self) -> Iterator[pa.RecordBatch]:
-        """One row for each prefix and section, with its next words and their counts; starts anew."""
+        """One row for each language and block, with its stripes; starts anew."""
         if self.parts:
             rows = self._sum(pa.concat_tables(self.parts))
             *prefix, following, counts = (c.to_numpy() for c in rows.columns)
-            section = self._sections(prefix, following)
-            order = np.lexsort([section, *prefix])
-            keys = np.stack([*prefix, section])[:, order]
-            first = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
-            names = pa.array(self.index, pa.binary()).cast(pa.string())
-            nexts = names.take(pa.array(following[order]))
-            counts, bounds = pa.array(counts[order]), np.append(first, len(order))
-            words = list(self.index)
-            phrases = [b" ".join([words[w] for w in key]).decode() for key in keys[1:-1, first].T.tolist()]
-            for a in range(0, len(first), 50_000):
-                b = min(a + 50_000, len(first))
-                inner, offsets = slice(bounds[a], bounds[b]), pa.array(bounds[a:b + 1] - bounds[a], pa.int32())
+            keys = np.stack([prefix[0], self._blocks(prefix, following).astype(np.int64), *prefix[1:]])
+            order = np.lexsort(keys[::-1])
+            keys = keys[:, order]
+            new = np.concatenate([np.ones((len(keys), 1), bool), keys[:, 1:] != keys[:, :-1]], axis=1)
+            first, block = np.flatnonzero(new.any(axis=0)), np.flatnonzero(new[:2].any(axis=0))
+            names, words = pa.array(self.index, pa.binary()).cast(pa.string()), list(self.index)
+            nexts, counts = names.take(pa.array(following[order])), pa.array(counts[order])
+            phrases = pa.array([b" ".join([words[w] for w in key]).decode() for key in keys[2:, first].T.tolist()], pa.string())
+            sizes = pa.array(np.diff(first, append=len(order)), pa.int32())
+            ends = np.append(block, len(order))
+            for a in range(0, len(block), BLOCKS // 4):
+                inner = ends[a:a + BLOCKS // 4 + 1]
+                own = np.searchsorted(first, inner)
                 yield pa.RecordBatch.from_arrays([
-                    names.take(pa.array(keys[0, first[a:b]])), pa.array(phrases[a:b], pa.string()),
-                    pa.array(keys[-1, first[a:b]], pa.int32()), pa.ListArray.from_arrays(offsets, nexts[inner]),
-                    pa.ListArray.from_arrays(offsets, counts[inner])], [c.split()[0] for c in STRIPES.split(", ")])
+                    names.take(pa.array(keys[0, inner[:-1]])), pa.array(keys[1, inner[:-1]], pa.int32()), _lists(own, phrases),
+                    _lists(own, sizes), _lists(inner, nexts), _lists(inner, counts)], _STRIPE_COLUMNS)
         self.clear()
 
 
@@ -257,52 +294,55 @@ def _count(length: int, bitmaps: list) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
-def _phrase_slots(lang: str, prefix: str, following: list[str]) -> list[int]:
-    start = np.array([_hash(lang.encode())], np.uint64)
-    for word in prefix.encode().split(b" ") if prefix else ():
-        start = start * _STEP + np.uint64(_hash(word))
-    last = np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) for w in following), np.uint64, len(following))
-    return _slots(start * _STEP + last, FILTER_POWER).astype(np.int64).tolist()
+def _phrase_slots(langs: list[str], prefixes: list[str], nexts: pa.ListArray) -> np.ndarray:
+    """Where each prefix with each of its next words stands in the bitmap of frequent phrases."""
+    starts = np.zeros(len(langs), np.uint64)
+    for i in np.flatnonzero(nexts.value_lengths().to_numpy()).tolist():
+        words = [langs[i], *prefixes[i].split(" ")] if prefixes[i] else [langs[i]]
+        starts[i:i + 1] = functools.reduce(lambda a, b: a * _STEP + b, (_hash(w.encode()) for w in words))
+    last = _hashes(nexts.flatten().cast(pa.binary()))
+    return _slots(np.repeat(starts, nexts.value_lengths().to_numpy()) * _STEP + last, FILTER_POWER).astype(np.int64)
 
 
 def _merge(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Merge sorted stripes of equal prefix and section element by element.
+    """Merge the stripes of equal prefixes element by element; rows come sorted by language and block.
 
     ``total`` sums all entries; only next words that follow at least ``min_count`` times are listed.
     """
     def merged(rows: pa.Table, close_last: bool) -> tuple[pa.RecordBatch | None, pa.Table]:
-        rows = rows.combine_chunks()
-        keys = [rows.column(c).combine_chunks().dictionary_encode().indices.to_numpy() for c in ("lang", "prefix")]
-        keys = np.stack([*keys, rows.column("section").to_numpy()])
-        new = np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
-        stripe, first = np.cumsum(new) - 1, np.flatnonzero(new)
-        lists = rows.column("next").combine_chunks()
-        flat = pa.table([np.repeat(stripe, lists.value_lengths().to_numpy()), lists.flatten(),
-                         rows.column("counts").combine_chunks().flatten()], names=["stripe", "next", "count"])
+        lang, block, *lists = (rows.column(c).combine_chunks() for c in _STRIPE_COLUMNS)
+        prefixes, sizes, nexts, counts = (part.flatten() for part in lists)
+        keys = np.stack([lang.dictionary_encode().indices.to_numpy(), block.to_numpy()])
+        group = np.cumsum(np.concatenate([[False], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+        named = prefixes.dictionary_encode()
+        stripe = np.repeat(group, lists[0].value_lengths().to_numpy()) * len(named.dictionary) + named.indices.to_numpy()
+        flat = pa.table([np.repeat(stripe, sizes.to_numpy()), nexts, counts], names=["stripe", "next", "count"])
         sums = flat.group_by(["stripe", "next"], use_threads=False).aggregate([("count", "sum")]).sort_by("stripe")
         of, counts = sums.column("stripe").to_numpy(), sums.column("count_sum").to_numpy()
         following = sums.column("next").combine_chunks()
-        done = len(first) if close_last else len(first) - 1
-        end = np.searchsorted(of, done)
-        # The last stripe may go on in the next batch: it is carried there in its merged form.
+        first = np.flatnonzero(np.diff(of, prepend=-1))
+        bounds, (group_of, prefix_of) = np.append(first, len(of)), np.divmod(of[first], len(named.dictionary))
+        done = len(first) if close_last else np.searchsorted(group_of, group[-1])
+        # The last block may go on in the next batch: it is carried there in its merged form.
         rest = rows.slice(0, 0)
         if not close_last:
-            one = pa.array([0, len(of) - end], pa.int32())
-            last = [rows.column(c).slice(first[-1], 1).combine_chunks() for c in ("lang", "prefix", "section")]
-            rest = pa.table([*last, pa.ListArray.from_arrays(one, following[end:]),
-                             pa.ListArray.from_arrays(one, pa.array(counts[end:]))], schema=rows.schema)
+            own, entries = np.array([done, len(first)]), np.array([bounds[done], len(of)])
+            rest = pa.table([lang[-1:], block[-1:], _lists(own, named.dictionary.take(pa.array(prefix_of))),
+                             _lists(own, pa.array(np.diff(bounds), pa.int32())), _lists(entries, following),
+                             _lists(entries, pa.array(counts))], schema=rows.schema)
         if not done:
             return None, rest
-        totals = np.add.reduceat(counts[:end], np.searchsorted(of[:end], np.arange(done)))
+        end = bounds[done]
+        totals = np.add.reduceat(counts[:end], first[:done])
         kept = np.flatnonzero(counts[:end] >= min_count)
-        offsets = pa.array(np.searchsorted(of[kept], np.arange(done + 1)), pa.int32())
+        offsets = pa.array(np.searchsorted(kept, bounds[:done + 1]), pa.int32())
         nexts = pa.ListArray.from_arrays(offsets, following.take(pa.array(kept)))
-        langs, prefixes = (rows.column(c).take(pa.array(first[:done])).combine_chunks() for c in ("lang", "prefix"))
-        slots = [_phrase_slots(*x) if x[2] else [] for x in
-                 zip(langs.to_pylist(), prefixes.to_pylist(), nexts.to_pylist())]
+        langs = lang.take(pa.array(np.searchsorted(group, group_of[:done])))
+        phrases = named.dictionary.take(pa.array(prefix_of[:done]))
+        slots = pa.array(_phrase_slots(langs.to_pylist(), phrases.to_pylist(), nexts))
         return pa.RecordBatch.from_arrays(
-            [langs, prefixes, pa.array(totals), nexts, pa.ListArray.from_arrays(offsets, pa.array(counts[kept])),
-             pa.array(slots, pa.list_(pa.int64()))], [c.split()[0] for c in MERGED.split(", ")]), rest
+            [langs, phrases, pa.array(totals), nexts, pa.ListArray.from_arrays(offsets, pa.array(counts[kept])),
+             pa.ListArray.from_arrays(offsets, slots)], [c.split()[0] for c in MERGED.split(", ")]), rest
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -334,13 +374,13 @@ def count_stripes(docs: DataFrame, max_words: int = 5, min_count: int = 100) ->
 
     Columns: ``lang``, ``prefix`` (words joined by a space, empty for single words), ``total``, ``next`` and
     ``counts``, the words that follow at least ``min_count`` times. A prefix may have several rows, one for each
-    section, whose totals add up. The total of the empty prefix is the number of words; others count only
+    block, whose totals add up. The total of the empty prefix is the number of words; others count only
     occurrences that may belong to a longer frequent phrase.
     """
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    keys, passes = ["lang", "prefix", "section"], []
+    keys, passes = ["lang", "block"], []
     bitmaps = [spark.sparkContext.broadcast(b"")] * 2
     for length in range(max_words):
         stripes = rows.mapInArrow(_count(length, bitmaps), STRIPES)

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from empcast.llm import collocations
@@ -77,3 +78,19 @@ def test_rare_pairs_of_frequent_words_get_no_stripe(spark):
     stripes = collocations.count_stripes(spark.createDataFrame(rows, "lang string, text string"), max_words=3, min_count=10)
     found = stripes.where("prefix != ''").select("prefix", "next", "counts").collect()
     assert list(map(tuple, found)) == [("w1", ["w2"], [10])]
+
+
+def test_a_task_passes_on_few_blocks_however_many_prefixes_it_meets():
+    everything = np.full(2 ** 20, 255, np.uint8)
+    counter = collocations._Counter(1, everything, np.zeros(2 ** 20, np.uint8))
+    counter.add([b" ".join(b"%d" % i for i in range(20_000))], [b"en"])
+    blocks = list(counter.stripes())
+    assert sum(b.num_rows for b in blocks) <= collocations.BLOCKS
+    assert sum(len(p) for b in blocks for p in b.column("prefixes").to_pylist()) == 19_999
+
+
+def test_long_words_are_told_apart(spark):
+    """Words that differ only after their first 100 letters, and the same phrase in both."""
+    rows = [("en", f"{'x' * 100}{end} y") for end in "ab"] * 5
+    found = collocations.collocations(spark.createDataFrame(rows, "lang string, text string"), min_count=5).collect()
+    assert [(r.phrase[100:], r.a) for r in found] == [("a y", 5), ("b y", 5)]
