@@ -25,9 +25,11 @@ WITH RECURSIVE rec AS (
   SELECT partition, batch_id, unnest(['Gender', 'MainBranch', 'Country', 'HaveWorkedWith']) AS column_name,
          coalesce(unnest([Gender, MainBranch, Country, HaveWorkedWith]), '') AS value
   FROM r JOIN m USING (partition, rn)
+), counted AS (
+  SELECT partition, batch_id, column_name, value, count(*) AS n FROM long GROUP BY partition, batch_id, column_name, value
 ), s AS (
-  SELECT partition, batch_id, column_name, value, count(*) / sum(count(*)) OVER (PARTITION BY partition, batch_id, column_name) AS share
-  FROM long GROUP BY partition, batch_id, column_name, value
+  SELECT partition, batch_id, column_name, value, n / sum(n) OVER (PARTITION BY partition, batch_id, column_name) AS share
+  FROM counted
 ), pairs AS (
   SELECT partition, batch_id, column_name, value, sum(a) AS share, sum(b) AS previous_share FROM (
     SELECT partition, batch_id, column_name, value, share AS a, 0 AS b FROM s
