@@ -104,3 +104,13 @@ def test_a_task_scores_the_rows_of_a_model_together(spark, made_up):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
     assert found == [1] * 30 + [2] * 30 + [3] * 30
+
+
+def test_predictions_of_many_models_leave_a_task_in_small_parts(spark, made_up, monkeypatch):
+    """The parts hold every row once, in order, with the same predictions."""
+    registry, scratch = made_up
+    forests, rows = FO.load_forests(spark, registry), spark.read.parquet(f"{scratch}/work/training").coalesce(1)
+    whole = FO.predict_all(rows, forests, "line_no").collect()
+    monkeypatch.setattr(FO, "HELD_PREDICTIONS", 300)
+    monkeypatch.setattr(FO, "SENT_PREDICTIONS", 21)
+    assert len(whole) == 900 and FO.predict_all(rows, forests, "line_no").collect() == whole
